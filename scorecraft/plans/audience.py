@@ -13,6 +13,7 @@ from scorecraft.operators.relational import first_per_key
 from scorecraft.operators.stats import correlation_matrix, kernel_density, linear_trends, student_t_two_sided_p
 from scorecraft.operators.reshape import to_long
 from scorecraft.session import fresh_path
+from scorecraft.sources.csv import read_csv_folder
 from scorecraft.sources.files import write_partitions_replacing
 from scorecraft.sources.replies import first_search_hit, mean_track_popularity
 from scorecraft.sources.tables import read_table
@@ -122,3 +123,17 @@ def audience_linear_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_metric_density(spark: SparkSession, folder: str) -> DataFrame:
     return build_metric_density(_snapshots(spark, folder))
+
+
+FOLDER_SCHEMA = T.StructType([
+    T.StructField("artist_name", T.StringType()), T.StructField("artist_id", T.StringType()),
+    T.StructField("followers", T.LongType()), T.StructField("popularity", T.IntegerType()),
+    T.StructField("avg_top_track_popularity", T.DoubleType()), T.StructField("estimated_revenue", T.DoubleType()),
+    T.StructField("snapshot_date", T.StringType()),
+])
+
+
+def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily snapshot CSV files stacked by column name, dates in either written form."""
+    rows = read_csv_folder(spark, folder, FOLDER_SCHEMA)
+    return rows.withColumn("snapshot_date", parse_date_any("snapshot_date"))
