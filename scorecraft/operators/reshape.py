@@ -22,7 +22,8 @@ def to_long(
     output differs from the column.  Implemented as one ``inline`` generator,
     so the table is scanned once and nothing shuffles.
     """
-    pairs = [(c, F.col(c)) if isinstance(c, str) else c for c in cols]
+    pairs = [(c, F.col(c)) if isinstance(c, str) else (c[0], F.col(c[1]) if isinstance(c[1], str) else c[1])
+             for c in cols]
     entries = F.array(
         *[F.struct(F.lit(label).alias(name_col), c.cast(value_type).alias(value_col)) for label, c in pairs]
     )
