@@ -9,20 +9,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str] | None = None,
+    combine_before_shuffle: bool = False,
+) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
     Rows that tie on (key, order) must be copies of each other, as in landed
-    feeds where a repeat is an exact resend.  The reduction is a hash
-    aggregate with ``max_by``, so each task keeps one candidate per key before
-    the shuffle (map-side combine) and no group is ever held whole.
+    feeds where a repeat is an exact resend.  The reduction is ``max_by`` over
+    the packed row, so a key never holds more than one candidate.
+
+    Landed feeds repeat few keys, so by default rows are shuffled by key first
+    and reduced after the shuffle: one sort per reducer instead of an extra
+    sort on every map task that would save almost nothing.  Set
+    ``combine_before_shuffle`` when keys repeat often.
     """
     keys = list(keys)
     cols = [c for c in (columns or df.columns) if c not in keys]
     if order not in cols:
         cols.append(order)
     packed = F.struct(*[F.col(c) for c in cols])
-    out = df.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_row"))
+    src = df.select(*keys, *cols)
+    if not combine_before_shuffle:
+        src = src.repartition(*keys)
+    out = src.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("_row"))
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

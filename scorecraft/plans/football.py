@@ -110,10 +110,19 @@ def valid_play_rule() -> Column:
     )
 
 
-def build_valid_plays(plays: DataFrame) -> DataFrame:
-    cols = sorted(set(VALID_PLAY_COLUMNS) | {"no_play", "qb_kneel", "qb_spike"}, key=PLAY_COLUMNS.index)
-    current = build_current_plays(plays, cols)
-    return current.filter(valid_play_rule()).select(*VALID_PLAY_COLUMNS)
+RULE_COLUMNS = ["play_id", "play_type", "no_play", "qb_kneel", "qb_spike", "epa", "posteam", "defteam"]
+
+
+def build_valid_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current plays kept by the scrimmage rule.
+
+    ``columns`` limits the output (and so the columns read from the log) to
+    what the caller uses; by default every column the team metrics need.
+    """
+    out_cols = list(columns or VALID_PLAY_COLUMNS)
+    cols = sorted(set(out_cols) | set(RULE_COLUMNS) | {"loaded_at"}, key=PLAY_COLUMNS.index)
+    current = build_current_plays(plays, [c for c in cols if c != "loaded_at"] + ["loaded_at"])
+    return current.filter(valid_play_rule()).select(*out_cols)
 
 
 # ---------------------------------------------------------------- team rates
@@ -528,7 +537,7 @@ def play_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_epa_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    valid = build_valid_plays(read_table(spark, folder, "plays"))
+    valid = build_valid_plays(read_table(spark, folder, "plays"), ["season", "epa"])
     return exact_quantiles(valid, "epa", {"q25": 0.25, "median": 0.5, "q75": 0.75}, ["season"])
 
 
@@ -537,12 +546,13 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 def season_epa_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles from a mergeable sketch: rank error at most n / 10000 per season."""
-    valid = build_valid_plays(read_table(spark, folder, "plays"))
+    valid = build_valid_plays(read_table(spark, folder, "plays"), ["season", "epa"])
     return approx_quantiles(valid, "epa", DECILES, ["season"], accuracy=10000)
 
 
 def team_epa_spread(spark: SparkSession, folder: str) -> DataFrame:
-    valid = build_valid_plays(read_table(spark, folder, "plays")).withColumnRenamed("posteam", "team")
+    valid = build_valid_plays(read_table(spark, folder, "plays"), ["season", "posteam", "epa"])
+    valid = valid.withColumnRenamed("posteam", "team")
     out = median_abs_deviation(valid, "epa", ["season", "team"])
     return out.select("season", "team", "n", F.col("median").alias("median_epa"), F.col("mad").alias("mad_epa"))
 
