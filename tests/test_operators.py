@@ -95,23 +95,37 @@ def _brute_tiers(values, k):
     return best[1]
 
 
-def test_optimal_tiers_equal_brute_force(spark):
-    rng = np.random.default_rng(3)
+def _expected_tiers(values, k):
+    groups = _brute_tiers(values, k)
+    means = sorted(((sum(v for v in values if v in g) / sum(1 for v in values if v in g)), g) for g in groups)
+    expected = {}
+    for rank, (mean, g) in enumerate(reversed(means), start=1):
+        for v in g:
+            expected[v] = (f"Tier {rank}", mean)
+    return expected
+
+
+@pytest.mark.parametrize("k", [4, 2, 5])
+def test_optimal_tiers_equal_brute_force(spark, k):
+    rng = np.random.default_rng(3 + k)
     values = [float(v) for v in np.round(np.concatenate([rng.normal(0, 1, 12), rng.normal(5, 1, 8)]), 1)]
     values += values[:3]  # repeated values share a tier
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(999, None)], "id int, x double")
-    out = optimal_1d_tiers(df, "x", 4).collect()
-    groups = _brute_tiers(values, 4)
-    means = sorted(((sum(v for v in values if v in g) / sum(1 for v in values if v in g)), g) for g in groups)
-    expected_tier = {}
-    for rank, (_, g) in enumerate(reversed(means), start=1):
-        for v in g:
-            expected_tier[v] = f"Tier {rank}"
+    out = optimal_1d_tiers(df, "x", k).collect()
+    expected = _expected_tiers(values, k)
+    assert len(out) == len(values) + 1
     for r in out:
         if r["x"] is None:
-            assert r["tier"] is None
+            assert r["tier"] is None and r["tier_mean"] is None
         else:
-            assert r["tier"] == expected_tier[r["x"]]
+            assert r["tier"] == expected[r["x"]][0]
+            assert r["tier_mean"] == pytest.approx(expected[r["x"]][1], rel=1e-9, abs=1e-12)
+
+
+def test_optimal_tiers_with_fewer_values_than_tiers(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 7.0), (4, None)], "id int, x double")
+    out = {r["id"]: (r["tier"], r["tier_mean"]) for r in optimal_1d_tiers(df, "x", 4).collect()}
+    assert out == {1: ("Tier 2", 2.0), 2: ("Tier 2", 2.0), 3: ("Tier 1", 7.0), 4: (None, None)}
 
 
 def test_kernel_density_matches_direct_sum(spark):
