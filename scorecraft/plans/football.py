@@ -353,6 +353,15 @@ def build_top_pillars(index: DataFrame) -> DataFrame:
     return index.select("season", "team", top_names(PILLAR_NAMES, 2).alias("top_pillars"))
 
 
+def build_champion_best_pillars(profiles: DataFrame) -> DataFrame:
+    """The two strongest pillars of each season's champion, named as in the
+    top-pillar report, beside its index and season rank: what kind of team
+    wins the final."""
+    return profiles.select(
+        "season", "team", top_names(PILLAR_NAMES, 2).alias("top_pillars"), "sbwi", "season_rank",
+    )
+
+
 def build_pillars_long(index: DataFrame) -> DataFrame:
     long = to_long(index, ["season", "team"], [*PILLAR_NAMES, ("Index", F.col("sbwi"))], "pillar", "score")
     return long.select(
@@ -512,6 +521,10 @@ def top_champion_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     return build_top_champion_decomposition(profiles, panel)
 
 
+def champion_best_pillars(spark: SparkSession, folder: str) -> DataFrame:
+    return build_champion_best_pillars(_profiles(spark, folder)[0])
+
+
 def team_top_pillars(spark: SparkSession, folder: str) -> DataFrame:
     return build_top_pillars(team_season_index(spark, folder))
 

@@ -25,6 +25,21 @@ def test_top_pillars_and_long_form(spark, small_dir):
     assert long.filter(F.col("label") != F.concat_ws(" ", "team", F.col("season").cast("string"))).count() == 0
 
 
+def test_champion_best_pillars_are_the_champions_top_pillars(spark, small_dir):
+    best = football.champion_best_pillars(spark, small_dir)
+    assert best.columns == ["season", "team", "top_pillars", "sbwi", "season_rank"]
+    got = {(r["season"], r["team"]): (r["top_pillars"], r["sbwi"], r["season_rank"]) for r in best.collect()}
+    champions = {(r["season"], r["champion"]) for r in football.season_champions(spark, small_dir).collect()}
+    index = football.team_season_index(spark, small_dir)
+    tops = {(r["season"], r["team"]): r["top_pillars"] for r in football.build_top_pillars(index).collect()}
+    scores = {(r["season"], r["team"]): (r["sbwi"], r["season_rank"]) for r in index.collect()}
+    want = {key: (tops[key], *scores[key]) for key in champions if key in tops}
+    assert len(got) == len(best.collect()) and got.keys() == want.keys()
+    for key, (top, sbwi, rank) in want.items():
+        assert got[key][0] == top and got[key][2] == rank
+        assert (got[key][1] is None and sbwi is None) or math.isclose(got[key][1], sbwi, rel_tol=1e-9)
+
+
 def test_approx_deciles_within_rank_error(spark, small_dir):
     approx = football.season_epa_quantiles_approx(spark, small_dir).collect()
     valid = football.build_valid_plays(read_table(spark, small_dir, "plays"), ["season", "epa"]).toPandas()
