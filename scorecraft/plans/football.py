@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecraft.functions.expressions import flag, is_one, safe_rate, top_names, weighted_sum
@@ -362,6 +362,25 @@ def build_champion_best_pillars(profiles: DataFrame) -> DataFrame:
     )
 
 
+TREND_SCORES = ["sbwi", "offensive_score", "defensive_score", "situational_score", "qb_score"]
+
+
+def build_index_trend(index: DataFrame) -> DataFrame:
+    """Each team's index, pillars and season rank by season, with the change
+    from the team's previous season.  A change needs the season right before:
+    after a gap, or in a team's first season, it is null.
+
+    The window is partitioned by team and holds one row per season of that
+    team, so no group grows with the play log.
+    """
+    w = Window.partitionBy("team").orderBy("season")
+    follows = F.lag("season").over(w) == F.col("season") - 1
+    changes = [
+        F.when(follows, F.col(c) - F.lag(c).over(w)).alias(f"{c}_change") for c in [*TREND_SCORES, "season_rank"]
+    ]
+    return index.select("team", "season", *TREND_SCORES, "season_rank", *changes)
+
+
 def build_pillars_long(index: DataFrame) -> DataFrame:
     long = to_long(index, ["season", "team"], [*PILLAR_NAMES, ("Index", F.col("sbwi"))], "pillar", "score")
     return long.select(
@@ -525,6 +544,10 @@ def champion_best_pillars(spark: SparkSession, folder: str) -> DataFrame:
     return build_champion_best_pillars(_profiles(spark, folder)[0])
 
 
+def team_index_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return build_index_trend(team_season_index(spark, folder))
+
+
 def team_top_pillars(spark: SparkSession, folder: str) -> DataFrame:
     return build_top_pillars(team_season_index(spark, folder))
 

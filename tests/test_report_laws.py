@@ -40,6 +40,54 @@ def test_champion_best_pillars_are_the_champions_top_pillars(spark, small_dir):
         assert (got[key][1] is None and sbwi is None) or math.isclose(got[key][1], sbwi, rel_tol=1e-9)
 
 
+def _trend_by_hand(rows):
+    scores = ["sbwi", "offensive_score", "defensive_score", "situational_score", "qb_score", "season_rank"]
+    by_key = {(r["team"], r["season"]): r for r in rows}
+    out = {}
+    for (team, season), r in by_key.items():
+        prev = by_key.get((team, season - 1))
+        out[(team, season)] = {
+            f"{c}_change": None if prev is None or r[c] is None or prev[c] is None else r[c] - prev[c] for c in scores
+        }
+    return out
+
+
+def _assert_trend(trend_rows, index_rows):
+    want = _trend_by_hand(index_rows)
+    got = {(r["team"], r["season"]): r for r in trend_rows}
+    assert got.keys() == want.keys() and len(trend_rows) == len(index_rows)
+    for key, changes in want.items():
+        for c, v in changes.items():
+            g = got[key][c]
+            assert (g is None) == (v is None), (key, c, g, v)
+            if v is not None:
+                assert math.isclose(g, v, rel_tol=1e-9, abs_tol=1e-12), (key, c, g, v)
+
+
+def test_index_trend_with_gaps_and_nulls(spark):
+    # Made-up index rows: a team with a season gap, a null score and a single season.
+    rows = [
+        ("AAA", 2001, 0.5, 0.4, 0.6, 0.5, 0.3, 2), ("AAA", 2002, 0.7, None, 0.6, 0.6, 0.8, 1),
+        ("AAA", 2004, 0.2, 0.1, 0.2, 0.3, 0.2, 3), ("AAA", 2005, 0.4, 0.3, 0.5, 0.4, 0.4, 2),
+        ("BBB", 2001, 0.6, 0.7, 0.5, 0.6, 0.6, 1), ("BBB", 2002, 0.3, 0.2, 0.4, 0.3, 0.3, 2),
+        ("CCC", 2003, 0.9, 0.9, 0.9, 0.9, 0.9, 1),
+    ]
+    index = spark.createDataFrame(rows, "team string, season int, sbwi double, offensive_score double, "
+                                        "defensive_score double, situational_score double, qb_score double, "
+                                        "season_rank int")
+    trend = football.build_index_trend(index).collect()
+    _assert_trend(trend, [r.asDict() for r in index.collect()])
+    by = {(r["team"], r["season"]): r for r in trend}
+    assert by[("AAA", 2004)]["sbwi_change"] is None and by[("CCC", 2003)]["sbwi_change"] is None
+    assert by[("AAA", 2002)]["offensive_score_change"] is None
+    assert by[("AAA", 2002)]["season_rank_change"] == -1
+
+
+def test_index_trend_equals_brute_force(spark, small_dir):
+    index = football.team_season_index(spark, small_dir)
+    _assert_trend(football.build_index_trend(index).collect(), [r.asDict() for r in index.collect()])
+
+
 def test_approx_deciles_within_rank_error(spark, small_dir):
     approx = football.season_epa_quantiles_approx(spark, small_dir).collect()
     valid = football.build_valid_plays(read_table(spark, small_dir, "plays"), ["season", "epa"]).toPandas()
