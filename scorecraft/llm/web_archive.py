@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
@@ -85,9 +86,7 @@ def read_response(block: bytes | None) -> dict | None:
     return out | {"text": text}
 
 
-@F.arrow_udf(
-    "status int, headers string, content_type string, payload_digest string, title string, text string"
-)
+@F.arrow_udf(from_arrow_type(_RESULT))
 def _responses(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in blocks:
         yield pa.array([read_response(block.as_py()) for block in batch], _RESULT)
