@@ -217,6 +217,13 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         )
 
 
+@F.arrow_udf(T.StringType())
+def whole_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Text of UTF-8 bytes, without the characters that a cut has split."""
+    for batch in batches:
+        yield pa.array([None if b is None else b.decode("utf-8", "ignore") for b in batch.to_pylist()], pa.string())
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with kept (bytes), n_removed and n_spans: every byte goes that a 100-byte passage covers which
     also starts earlier, in a document of smaller doc_id or further up in the same one.

@@ -75,9 +75,10 @@ class RollingHash:
         return mix((self.sums[stop] - self.sums[start]) * self.inverse[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, stop) byte positions of every word; no word crosses a document's end."""
-    inside = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(start, stop) byte positions of every word, a run of bytes that are no ``breaks``; no word crosses a
+    document's end."""
+    inside = ~breaks[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
