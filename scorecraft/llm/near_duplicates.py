@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,8 @@ from scorecraft.session import work_dir
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_SIZE = 6  # at a similarity of 0.8, all 30 bands of 6 differ once in 9,000 pairs
+FINE_BANDS = 100
+FINE_BAND_SIZE = 12  # all 100 differ once in 1,200 pairs of similarity 0.8, and agree once in 140 of 0.45
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -76,6 +79,11 @@ def _lists(document: np.ndarray, values: np.ndarray, documents: int) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order].view(np.int64)))
 
 
+def _banded(signature: np.ndarray, bands: int) -> np.ndarray:
+    keys = (signature.reshape(len(signature), bands, -1) * _ODD[: signature.shape[1] // bands]).sum(axis=2, dtype=np.uint64)
+    return mix(keys + np.arange(bands, dtype=np.uint64) * _ODD[20])
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Keys of a text's bands; texts that share one are candidates.  None for a text without words."""
@@ -84,10 +92,8 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for start, stop in slices(texts):
             document, value, count = shingles(texts[start:stop])
             signature = weighted_minhash(document, value, 1 + np.log(count), stop - start, BANDS * BAND_SIZE)
-            keys = (signature.reshape(-1, BANDS, BAND_SIZE) * _ODD[:BAND_SIZE]).sum(axis=2, dtype=np.uint64)
-            keys = mix(keys + np.arange(BANDS, dtype=np.uint64) * _ODD[11])
             filled = np.unique(document)
-            parts.append(_lists(np.repeat(filled, BANDS), keys[filled].ravel(), stop - start))
+            parts.append(_lists(np.repeat(filled, BANDS), _banded(signature, BANDS)[filled].ravel(), stop - start))
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
@@ -106,6 +112,21 @@ def _text_key() -> Column:
     return F.coalesce(F.md5(F.col("text").cast("binary")), F.concat(F.lit("null "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def fine_band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Keys of longer and more bands, from shingle sets and with other random arrivals."""
+    for sets in batches:
+        parts = []
+        for start in range(0, len(sets), 500):
+            part = sets[start : start + 500]
+            size = pc.list_value_length(part).to_numpy(zero_copy_only=False)
+            value = mix(part.flatten().to_numpy().view(np.uint64) + _ODD[21])
+            document = np.repeat(np.arange(len(part)), size)
+            signature = weighted_minhash(document, value, np.ones(len(value)), len(part), FINE_BANDS * FINE_BAND_SIZE)
+            parts.append(_lists(np.repeat(np.arange(len(part)), FINE_BANDS), _banded(signature, FINE_BANDS).ravel(), len(part)))
+        yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+
 def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
     """Class roots (node, root) of the texts that verified links join; null if there is none.
 
@@ -113,10 +134,13 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     them, the pivots, are compared with those of the bucket that belong to other
     classes so far, and leave the bucket; a bucket whose texts are all in one class
     is done.  A group of copies is done after its first pivot, however large it is.
-    Pivots grow fourfold each round, so that a bucket of unlike texts takes few
-    rounds.  In the end every pair of a bucket is in one class or was compared.
+
+    What is left after the first round are mostly unlike texts that share a common
+    passage.  They get new buckets, by bands that unlike texts rarely agree in.
+    From there on pivots grow fourfold each round, and in the end every pair of a
+    bucket is in one class or was compared.
     """
-    roots, refused, pivots = None, None, 1
+    roots, refused, pivots, fine = None, None, 1, False
     while True:
         placed = buckets if roots is None else buckets.join(roots, "node", "left")
         placed = placed.withColumn("class", F.coalesce(F.col("root"), F.col("node")) if roots is not None else F.col("node"))
@@ -124,6 +148,10 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         placed = placed.join(mixed.select("key"), "key", "left_semi").select("key", "node", "class").checkpoint()
         if placed.isEmpty():
             return roots
+        if pivots > 1 and not fine:
+            left = sets.join(placed.select("node").distinct(), "node", "left_semi")
+            buckets, fine = left.select("node", F.explode(fine_band_keys("shingles")).alias("key")).checkpoint(), True
+            continue
         part = F.pmod(F.xxhash64("node"), F.lit(pivots))
         chosen = placed.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "class")).alias("p"))
         chosen = chosen.select("key", F.col("p.node").alias("pivot"), F.col("p.class").alias("pivot_class"))
