@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecraft.functions.expressions import flag, is_one, safe_rate, top_names, weighted_sum
-from scorecraft.operators.checks import check_unique_key, require_columns
+from scorecraft.operators.checks import check_unique_key
 from scorecraft.operators.ranking import dense_rank_desc, percentile_rank, row_number_desc
 from scorecraft.operators.relational import attach, latest_per_key
 from scorecraft.operators.reshape import contest_to_sides, to_long
@@ -261,8 +261,6 @@ PANEL_COLUMNS = ["season", "team", "offensive_plays", "defensive_plays", "games_
 
 def build_team_season_panel(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Offense inner-joined to defense, then situational and passer parts left-joined."""
-    require_columns(plays, PLAY_COLUMNS[:-2], "plays")
-    require_columns(games, GAME_COLUMNS, "games")
     valid = build_valid_plays(plays)
     close = build_close_games(build_current_games(games))
     off = build_team_offense(valid)
@@ -453,13 +451,10 @@ def build_load_audit(plays: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _inputs(spark: SparkSession, folder: str, seasons: Sequence[int] | None = None):
-    plays = read_table(spark, folder, "plays")
-    games = read_table(spark, folder, "games")
-    if seasons is not None:
-        plays = plays.filter(F.col("season").isin(list(seasons)))
-        games = games.filter(F.col("season").isin(list(seasons)))
-    return plays, games
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Plays and games; a file that lacks a column the panel reads stops the job."""
+    plays = read_table(spark, folder, "plays", needed=[*VALID_PLAY_COLUMNS, *RULE_COLUMNS, "loaded_at"])
+    return plays, read_table(spark, folder, "games", needed=GAME_COLUMNS)
 
 
 def plays_current(spark: SparkSession, folder: str) -> DataFrame:

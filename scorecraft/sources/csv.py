@@ -28,7 +28,10 @@ _LATIN_HIGH, _CP1252_HIGH = _cp1252_high_block()
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
              null_value: str = "") -> DataFrame:
-    """Header CSV with a declared schema; doubled quotes inside quoted fields."""
+    """Header CSV with a declared schema; doubled quotes and line breaks inside quoted fields.
+
+    Spark reads such a file in one task, so keep single files of moderate size.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -36,6 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
         .option("encoding", encoding)
         .option("nullValue", null_value)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .csv(path)
     )
 
@@ -59,12 +63,14 @@ def read_windows1252_csv(spark: SparkSession, path: str, schema: T.StructType) -
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Header CSV, doubled-quote escaping, missing values as empty fields."""
+    """Header CSV, doubled-quote escaping, missing values as empty fields; text keeps its outer spaces."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -73,50 +79,49 @@ def read_csv_folder(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    max_columns: int = 64,
     pattern: str = "*.csv",
 ) -> DataFrame:
     """Every CSV file under ``folder`` stacked, values aligned by column name.
 
     Each file's first line names its columns, so files may order them
-    differently or lack some (missing columns are null).  All files are read
-    in one scan as text fields; a file's header is its first row (the row with
-    the smallest scan position in the block at offset 0), found by a grouped
-    reduction per file, then joined back to that file's rows.  No file listing
-    or header reading happens on the Spark driver.
+    differently or lack some (missing columns are null).  A value belongs to the
+    name at its own place in the header; cells under a blank name are left out,
+    and of a repeated name the first column counts.  Quoted cells may hold line
+    breaks, so each file is read in one task.  A file's header is its first row,
+    found by a grouped reduction per file and joined back to that file's rows.
     """
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
-    cells = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
+    # No row has more cells than the line with the most commas, taken over all files.
+    lines = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(folder)
+    commas = lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0]
+    width = (commas or 0) + 1
+    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
     rows = (
         spark.read.schema(wide)
         .option("header", False)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", True)
         .csv(folder)
         .select(
             F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
             cells.alias("_cells"),
         )
     )
     headers = (
-        rows.filter(F.col("_block") == 0)
-        .groupBy("_file")
+        rows.groupBy("_file")
         .agg(F.min_by(F.struct("_pos", "_cells"), "_pos").alias("_h"))
         .select("_file", F.col("_h._pos").alias("_hpos"),
-                F.transform(F.array_compact(F.col("_h._cells")), lambda c: F.trim(c)).alias("_names"))
+                F.transform("_h._cells", lambda c: F.trim(c)).alias("_names"))
     )
     data = rows.join(headers, "_file").filter(F.col("_pos") != F.col("_hpos"))
-    named = data.select(
-        F.map_from_arrays(F.col("_names"), F.slice(F.col("_cells"), 1, F.size(F.col("_names")))).alias("_m")
-    )
     out = []
     for f in schema.fields:
-        v = F.try_element_at(F.col("_m"), F.lit(f.name))
+        v = F.get("_cells", F.array_position("_names", f.name).cast("int") - 1)
         if not isinstance(f.dataType, T.StringType):
             v = F.trim(v).try_cast(f.dataType)
         out.append(v.alias(f.name))
-    return named.select(*out)
+    return data.select(*out)

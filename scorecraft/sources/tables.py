@@ -6,9 +6,13 @@ inference, and so Catalyst sees a plain Parquet scan it can prune and filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from scorecraft.operators.checks import DataCheckError
+
 _I, _L, _D, _S = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType()
 _TS, _DATE = T.TimestampType(), T.DateType()
 
@@ -94,14 +98,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Parquet table ``name`` under ``folder``, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
+def read_table(spark: SparkSession, folder: str, name: str, needed: Sequence[str] = ()) -> DataFrame:
+    """Parquet table ``name`` under ``folder``, read with its declared schema.
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table read as a stream of appended Parquet files under ``path``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    The declared schema would fill a column that the files lack with nulls, so the
+    ``needed`` ones are looked up in the files' own schema first.
+    """
+    path = table_path(folder, name)
+    if needed:
+        absent = set(needed).difference(spark.read.parquet(path).columns)
+        if absent:
+            raise DataCheckError(f"the files of table {name} lack {', '.join(sorted(absent))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorecraft.operators.checks import check_unique_key
 from scorecraft.plans import football
 from scorecraft.session import fresh_path
-from scorecraft.sources.tables import read_table
+from scorecraft.sources.tables import read_table, table_path
 from scorecraft.streaming.snapshots import SnapshotTable
 from scorecraft.streaming.upserts import (
     PANEL_STREAM_COLUMNS,
@@ -33,7 +33,11 @@ GAMES_UPSERT_COLUMNS = ["game_id", "season", "game_type", "home_team", "away_tea
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return read_log_stream(spark, folder, table, file_glob=f"{table}.parquet")
+    """The landed table as a stream, be it one file or a folder of part files; fails when there is none."""
+    path = table_path(folder, table)
+    spark.read.parquet(path)
+    # As a pattern the path may name a single file; a plain path must be a folder.
+    return read_log_stream(spark, path.removesuffix(".parquet") + "[.]parquet", table)
 
 
 def plays_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:

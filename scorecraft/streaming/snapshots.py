@@ -35,7 +35,9 @@ class SnapshotTable:
                 .json(f"{self.root}/commits/*")
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         out: dict[int, str] = {}
         for row in rows:
