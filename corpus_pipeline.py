@@ -14,7 +14,7 @@ from scorecraft.llm.byte_bpe import encode_documents, shared_ranks
 from scorecraft.llm.decontamination import find_leaks
 from scorecraft.llm.language import UNKNOWN, identify_languages, learn_languages
 from scorecraft.llm.near_duplicates import drop_near_duplicates
-from scorecraft.llm.passages import remove_repeated_passages, whole_characters
+from scorecraft.llm.passages import remove_repeated_passages
 from scorecraft.llm.tables import read_benchmark, read_documents
 from scorecraft.session import fresh_path
 from scorecraft.sources.files import write_parquet
@@ -33,7 +33,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stood earlier in the corpus; a document of which nothing is left goes."""
-    cut = remove_repeated_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("text")))
+    cut = remove_repeated_passages(docs, whole_characters=True)
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     left = cut.where((F.col("n_removed") == 0) | (F.col("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

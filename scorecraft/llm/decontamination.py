@@ -20,6 +20,8 @@ STEP = 8  # words; passages are made of whole steps
 LENGTHS = (16, 32, 64)  # words of a passage; an item is compared with passages of about its own length
 BLOCK_ITEMS = 5_000  # items that are searched in one pass over the documents
 SAMPLE_DOCUMENTS = 4_000
+TEXT_BYTES = 1 << 18  # text whose passages are in memory at once
+COSINES = 1 << 21  # cosines of passages with items in memory at once
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -127,7 +129,7 @@ def latent_space(documents: DataFrame, items: pa.Array, weights: np.ndarray, sam
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((TERMS, DIMENSIONS), np.float32)
         for batch in batches:
-            for start, stop in slices(batch["text"], 1 << 19):
+            for start, stop in slices(batch["text"], TEXT_BYTES):
                 product(batch["text"][start:stop], out)
         yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], names=["part"])
 
@@ -162,6 +164,16 @@ class Item(NamedTuple):
     answer: list[int]  # words of the answer, or of the last sentence
 
 
+def _near(passages: np.ndarray, targets: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, target) of every pair with that cosine or more."""
+    rows = max(1, COSINES // len(targets))
+    found = [np.nonzero(passages[at : at + rows] @ targets.T >= cosine) for at in range(0, max(len(passages), 1), rows)]
+    return (
+        np.concatenate([passage + i * rows for i, (passage, _) in enumerate(found)]),
+        np.concatenate([which for _, which in found]),
+    )
+
+
 def _search(items: list[Item], vectors: np.ndarray, cosine: float, overlap: float):
     """A function that finds the items in batches of documents; ``vectors`` are those of the terms."""
     sums = np.stack([vectors[_terms(np.array(item.words, np.uint64))].sum(axis=0) for item in items])[:, :-2]
@@ -174,7 +186,7 @@ def _search(items: list[Item], vectors: np.ndarray, cosine: float, overlap: floa
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int, float]] = []
-            for start, stop in slices(batch["text"], 1 << 19):
+            for start, stop in slices(batch["text"], TEXT_BYTES):
                 values, starts = _word_values(batch["text"][start:stop])
                 best: dict[tuple[int, int], float] = {}
                 blocks = _Blocks.of(_terms(values), starts, vectors)
@@ -185,8 +197,7 @@ def _search(items: list[Item], vectors: np.ndarray, cosine: float, overlap: floa
                     # A passage under half its length lies in the one before, or its text is too short for the items.
                     long = np.flatnonzero(sums[:, -1] * 2 >= length)
                     first, sums = first[long], sums[long]
-                    near = (sums[:, :-2] / np.sqrt(sums[:, -2:-1])) @ targets[own].T >= cosine
-                    passage, which = np.nonzero(near)
+                    passage, which = _near(sums[:, :-2] / np.sqrt(sums[:, -2:-1]), targets[own], cosine)
                     texts, at = blocks.own[first[passage]], blocks.first[first[passage]]
                     for at, text, item_at in zip(at, texts, own[which]):
                         item = items[item_at]

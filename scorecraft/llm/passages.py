@@ -196,10 +196,12 @@ _CUT = T.StructType([
 
 
 @F.arrow_udf(_CUT)
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Text without the spans (first byte, end), which may overlap."""
-    for texts, spans in batches:
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Text without the spans (first byte, end), which may overlap; and without the characters that a cut splits,
+    if only ``whole`` ones are wanted."""
+    for texts, spans, whole in batches:
         kept, removed, runs = [], [], []
+        only_whole = len(whole) > 0 and whole[0].as_py()
         for text, own in zip(texts.cast(pa.binary()), spans):
             data, own = text.as_py() or b"", own.values
             if own is None or not len(own):
@@ -210,21 +212,21 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             start, stop = start[order], np.maximum.accumulate(stop[order])
             head = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
             start, stop = start[head], stop[np.append(head[1:], len(stop)) - 1]
-            kept.append(b"".join(data[a:b] for a, b in zip([0, *stop], [*start, len(data)])))
+            pieces = [data[a:b] for a, b in zip([0, *stop], [*start, len(data)])]
+            if only_whole:
+                pieces = [piece.decode("utf-8", "ignore").encode() for piece in pieces]
+            kept.append(b"".join(pieces))
             removed.append(int((stop - start).sum())), runs.append(len(start))
         yield pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], fields=list(to_arrow_type(_CUT))
         )
 
 
-@F.arrow_udf(T.StringType())
-def whole_characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Text of UTF-8 bytes, without the characters that a cut has split."""
-    for batch in batches:
-        yield pa.array([None if b is None else b.decode("utf-8", "ignore") for b in batch.to_pylist()], pa.string())
+# Marked so that a filter on the result runs after it; moved ahead of it, the filter would cut every text twice.
+_cut_once = _cut.asNondeterministic()
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``documents`` with kept (bytes), n_removed and n_spans: every byte goes that a 100-byte passage covers which
     also starts earlier, in a document of smaller doc_id or further up in the same one.
 
@@ -238,7 +240,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     A null text is empty.  Rows that repeat a doc_id are ordered by their text's
     hash; equal ones count as one document.  Null ids come first.  All rows and
-    other columns stay.
+    other columns stay.  With ``whole_characters``, kept also lacks the characters
+    that a cut has split, and so is valid UTF-8.
     """
     repeats = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     tie = F.lit(0).cast("long") if repeats.isEmpty() else F.coalesce(F.xxhash64("text"), F.lit(0))
@@ -262,7 +265,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.join(spans, (doc == F.col("_doc")) & (tie == F.col("_tie")), "left")
-        .withColumn("_cut", _cut("text", "_spans"))
+        .withColumn("_cut", _cut_once("text", "_spans", F.lit(whole_characters)))
         .withColumns({name: F.col(f"_cut.{name}") for name in ("kept", "n_removed", "n_spans")})
         .drop("_doc", "_tie", "_spans", "_cut")
     )
