@@ -8,7 +8,6 @@ import os
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import chain
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -27,42 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # An encoder forgets its finished words when it holds so many; this bounds memory and changes no result.
 REMEMBERED_WORDS = 400_000
 
-
-class RankQueue:
-    """Positions waiting under their merge rank; the lowest rank comes out first, leftmost position first.
-
-    Two levels of bitmaps mark the ranks that have a waiting position: a bit of
-    ``top`` stands for a block of ranks, a bit of the block for one rank.  Finding
-    the first set bit of each level gives the lowest rank without a search.
-    """
-
-    def __init__(self, ranks: int):
-        self.width = isqrt(max(ranks, 1)) + 1
-        self.top = 0
-        self.blocks = [0] * (self.width + 1)
-        self.waiting: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.waiting:
-            heappush(self.waiting[rank], position)
-            return
-        self.waiting[rank] = [position]
-        block, bit = divmod(rank, self.width)
-        self.top |= 1 << block
-        self.blocks[block] |= 1 << bit
-
-    def pop(self) -> tuple[int, int]:
-        block = (self.top & -self.top).bit_length() - 1
-        bits = self.blocks[block]
-        rank = block * self.width + (bits & -bits).bit_length() - 1
-        positions = self.waiting[rank]
-        position = heappop(positions)
-        if not positions:
-            del self.waiting[rank]
-            self.blocks[block] = bits = bits & (bits - 1)
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
+_BLOCK_BITS = 8  # a block of the merge queue's bitmap covers 256 ranks
+_IN_BLOCK = (1 << _BLOCK_BITS) - 1
 
 
 class Encoder(dict):
@@ -71,7 +36,7 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+        self.blocks = [0] * ((max(ranks.values(), default=0) >> _BLOCK_BITS) + 1)
         self.split = regex.compile(SPLIT_PATTERN)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -82,18 +47,43 @@ class Encoder(dict):
         return ids
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge neighbours, lowest rank first; tokens form a linked list over their first bytes."""
-        size, rank_of, queue = len(piece), self.ranks.get, self.queue
+        """Merge neighbours, lowest rank first and leftmost first; tokens form a linked list over their first bytes.
+
+        ``waiting`` holds, for each merge rank, a heap of positions.  Two levels of
+        bitmaps mark the ranks that have one: a bit of ``top`` stands for a block of
+        ranks, a bit of the block for one rank.  The first set bit of each level gives
+        the lowest rank without a search.  The queue is written out here because
+        calls to it would take most of the time.
+        """
+        size, rank_of, blocks = len(piece), self.ranks.get, self.blocks
         after = list(range(1, size + 1))
         before = list(range(-1, size))
         pending = [-1] * (size + 1)  # rank of a token merged with the next one; a queue entry of another rank is stale
+        waiting: dict[int, list[int]] = {}
+        top = 0
         for at in range(size - 1):
             rank = rank_of(piece[at : at + 2])
             if rank is not None:
                 pending[at] = rank
-                queue.push(rank, at)
-        while queue.top:
-            rank, at = queue.pop()
+                if rank in waiting:
+                    waiting[rank].append(at)  # ascending positions are a heap
+                else:
+                    waiting[rank] = [at]
+                    top |= 1 << (rank >> _BLOCK_BITS)
+                    blocks[rank >> _BLOCK_BITS] |= 1 << (rank & _IN_BLOCK)
+        while top:
+            block = (top & -top).bit_length() - 1
+            bits = blocks[block]
+            rank = (block << _BLOCK_BITS) + (bits & -bits).bit_length() - 1
+            positions = waiting[rank]
+            if len(positions) > 1:
+                at = heappop(positions)
+            else:
+                at = positions[0]
+                del waiting[rank]
+                blocks[block] = bits = bits & (bits - 1)
+                if not bits:
+                    top &= top - 1
             if pending[at] != rank:
                 continue
             gone = after[at]
@@ -105,9 +95,16 @@ class Encoder(dict):
                     continue
                 right = after[left]
                 joined = rank_of(piece[left : after[right]]) if right < size else None
-                pending[left] = -1 if joined is None else joined
-                if joined is not None:
-                    queue.push(joined, left)
+                if joined is None:
+                    pending[left] = -1
+                    continue
+                pending[left] = joined
+                if joined in waiting:
+                    heappush(waiting[joined], left)
+                else:
+                    waiting[joined] = [left]
+                    top |= 1 << (joined >> _BLOCK_BITS)
+                    blocks[joined >> _BLOCK_BITS] |= 1 << (joined & _IN_BLOCK)
         ids, at = [], 0
         while at < size:
             ids.append(self.ranks[piece[at : after[at]]])
