@@ -2,15 +2,17 @@
 
 Exact quantiles never hold a whole group in one buffer: a first pass builds a
 mergeable quantile sketch per group, a second pass counts the values below a
-bracket around each wanted rank and sorts only the values inside it.  The
-sketch's rank guarantee decides the bracket width, so the answer is exact
-(type 7 interpolation) while memory per group is a small fraction of it.
+bracket around each wanted rank and sorts only the distinct values inside it,
+each with its number of rows.  The sketch's rank guarantee decides the bracket
+width, so the answer is exact (type 7 interpolation) while memory per group is a
+small fraction of it, also where most rows share one value.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,25 +70,46 @@ def exact_quantiles(
         bounds += [lo_expr.alias(f"_lo_{name}"), hi_expr.alias(f"_hi_{name}")]
     brackets = sketch.select(*by, "_n", *bounds)
 
-    joined = attach(base, brackets, by)
     x = F.col("_x")
-    aggs = [F.first("_n").alias("_n")]
-    for name in probs:
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        aggs.append(F.count_if(x < lo).alias(f"_below_{name}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_cand_{name}"))
-    picked = joined.groupBy(*by).agg(*aggs)
+
+    def inside(value: Column, name: str) -> Column:
+        return value.between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"))
+
+    # Rows outside every bracket fall into one null value, which map-side counts reduce to a row for each task.
+    wanted = reduce(Column.__or__, (inside(x, name) for name in probs))
+    counted = (
+        attach(base, brackets, by).groupBy(*by, F.when(wanted, x).alias("_value"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.first("_n").alias("_n"),
+            *[F.count_if(x < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in probs],
+            *[F.first(f"_{end}_{name}").alias(f"_{end}_{name}") for name in probs for end in ("lo", "hi")],
+        )
+    )
+    entry = F.struct("_value", "_rows")
+    picked = counted.groupBy(*by).agg(
+        F.first("_n").alias("_n"),
+        *[F.sum(f"_below_{name}").alias(f"_below_{name}") for name in probs],
+        *[F.sort_array(F.collect_list(F.when(inside(F.col("_value"), name), entry))).alias(f"_cand_{name}") for name in probs],
+    )
+
+    def value_at(rank: Column, name: str) -> Column:
+        """The value of a rank counted from 0: the last candidate with no more than ``rank`` rows before it."""
+        start = F.struct(F.col(f"_below_{name}").alias("before"), F.lit(None).cast("double").alias("value"))
+        return F.aggregate(
+            F.col(f"_cand_{name}"), start,
+            lambda seen, own: F.when(
+                seen["before"] <= rank,
+                F.struct((seen["before"] + own["_rows"]).alias("before"), own["_value"].alias("value")),
+            ).otherwise(seen),
+        )["value"]
 
     out = []
     for name, p in probs.items():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         j = F.floor(h)
-        j1 = F.least(j + 1, F.col("_n") - 1)
-        below = F.col(f"_below_{name}")
-        cand = F.col(f"_cand_{name}")
-        a = F.element_at(cand, (j - below + 1).cast("int"))
-        b = F.element_at(cand, (j1 - below + 1).cast("int"))
-        out.append((a + (h - j) * (b - a)).alias(name))
+        low, high = value_at(j, name), value_at(F.least(j + 1, F.col("_n") - 1), name)
+        out.append((low + (h - j) * (high - low)).alias(name))
     cols = [*by]
     if count_col:
         cols.append(F.col("_n").alias(count_col))

@@ -19,6 +19,8 @@ from scorecraft.operators.stats import (
     median_abs_deviation,
     student_t_two_sided_p,
 )
+from scorecraft.plans.playoffs import build_head_to_head
+from scorecraft.plans.prospects import build_feature_imputation
 
 
 def test_percentile_rank_ties_nulls_and_single_value(spark):
@@ -188,3 +190,27 @@ def test_exact_quantile_type7_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,)], "x double")
     r = exact_quantiles(df, F.col("x"), {"q25": 0.25, "m": 0.5, "q75": 0.75}).first()
     assert (r["q25"], r["m"], r["q75"]) == (1.75, 3.0, 5.0)
+
+
+def test_exact_quantiles_with_one_value_on_most_rows(spark):
+    values = np.concatenate([np.full(20_000, 5.0), np.arange(3_000) / 300])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    probs = {"low": 0.05, "mid": 0.5, "high": 0.95}
+    row = exact_quantiles(df, "x", probs, accuracy=100).first()
+    for name, p in probs.items():
+        assert math.isclose(row[name], float(np.quantile(values, p)), rel_tol=1e-12)
+
+
+def test_head_to_head_of_chosen_pairs(spark):
+    field = spark.createDataFrame([(2020, "A", 0.6), (2020, "B", 0.2), (2020, "C", 0.5)], "season int, team string, pwp double")
+    chosen = spark.createDataFrame([(2020, "A", "B"), (2020, "A", "Z"), (2021, "A", "B")], "season int, team_a string, team_b string")
+    rows = build_head_to_head(field, chosen).collect()
+    assert [(r["team_a"], r["team_b"], round(r["p_a"], 9)) for r in rows] == [("A", "B", 0.75)]
+    assert build_head_to_head(field).count() == 6
+
+
+def test_feature_medians_fill_each_feature_by_its_own(spark):
+    rows = [(1, 1.0, None), (2, 2.0, 10.0), (3, None, 30.0), (4, 6.0, 20.0)]
+    df = spark.createDataFrame(rows, "prospect_id long, a double, b double")
+    got = {r["prospect_id"]: r for r in build_feature_imputation(df, ["a", "b"]).collect()}
+    assert got[3]["a"] == 2.0 and got[1]["b"] == 20.0
