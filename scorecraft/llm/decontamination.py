@@ -1,4 +1,4 @@
-"""Benchmark passages in documents: latent semantic candidates, then a word-by-word check."""
+"""Benchmark passages in documents: places that have enough of an item's words, then a word-by-word check."""
 
 from __future__ import annotations
 
@@ -8,143 +8,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.llm.tables import read_benchmark, read_documents
 from scorecraft.llm.text_arrays import RollingHash, slices, utf8, words
 
-TERMS = 1 << 14  # hashed vocabulary
-DIMENSIONS = 128
-STEP = 8  # words; passages are made of whole steps
-LENGTHS = (16, 32, 64)  # words of a passage; an item is compared with passages of about its own length
 BLOCK_ITEMS = 5_000  # items that are searched in one pass over the documents
-SAMPLE_DOCUMENTS = 4_000
-TEXT_BYTES = 1 << 18  # text whose passages are in memory at once
-COSINES = 1 << 21  # cosines of passages with items in memory at once
+TEXT_BYTES = 1 << 18  # text that is searched at once
+LOOKUPS = 1 << 20  # item words looked up in windows at once
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _BREAKS = np.ones(256, bool)
-_BREAKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+_BREAKS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 
 
 def _word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, without case and punctuation, and where each text's words start."""
-    data, offsets = utf8(texts)
-    data = _LOWER[data]
+    data, offsets = utf8(pc.utf8_lower(texts))
     start, stop = words(data, offsets, _BREAKS)
     return RollingHash(data).of(start, stop), np.searchsorted(start, offsets)
 
 
-def _terms(values: np.ndarray) -> np.ndarray:
-    return (values % np.uint64(TERMS)).astype(np.int64)
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of the partition's texts each term stands; the last row counts the texts."""
-    counts = np.zeros(TERMS + 1, np.int64)
-    for batch in batches:
-        texts = batch["text"]
-        for start, stop in slices(texts):
-            values, starts = _word_values(texts[start:stop])
-            own = np.repeat(np.arange(stop - start), np.diff(starts))
-            counts[:TERMS] += np.bincount(np.unique(own * TERMS + _terms(values)) % TERMS, minlength=TERMS)
-            counts[TERMS] += stop - start
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(counts)], names=["term", "n"])
-
-
-def term_weights(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hashed term, counted over all documents."""
-    counted = documents.select("text").mapInArrow(_document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    n = np.zeros(TERMS + 1)
-    for row in counted.collect():
-        n[row["term"]] = row["n"]
-    return np.log((1 + n[TERMS]) / (1 + n[:TERMS])).astype(np.float32) + 0.1
-
-
-class _Blocks(NamedTuple):
-    """Sums of term vectors over every eight words of each text."""
-
-    own: np.ndarray  # text
-    order: np.ndarray  # number in its text
-    first: np.ndarray  # first word
-    sums: np.ndarray  # the last column counts the words
-
-    @classmethod
-    def of(cls, terms: np.ndarray, starts: np.ndarray, vectors: np.ndarray) -> _Blocks:
-        """``vectors`` has a row for each term and one of zeros, which fills up a text's last block."""
-        blocks = -(-np.diff(starts) // STEP)
-        own = np.repeat(np.arange(len(blocks)), blocks)
-        order = np.arange(len(own)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        first = starts[own] + order * STEP
-        padded = np.append(terms, TERMS)
-        sums = np.zeros((len(first), vectors.shape[1]), np.float32)
-        for k in range(STEP):
-            sums += vectors[padded[np.where(first + k < starts[own + 1], first + k, len(terms))]]
-        return cls(own, order, first, sums)
-
-    def passages(self, length: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """(first block, sums) of the passages of ``length`` words that begin every ``step`` words; a text's last
-        ones may be short."""
-        chosen = np.flatnonzero(self.order % (step // STEP) == 0)
-        total = self.sums[chosen]
-        for k in range(1, length // STEP):
-            later = np.minimum(chosen + k, len(self.own) - 1)
-            inside = (self.own[later] == self.own[chosen]) & (chosen + k < len(self.own))
-            total[inside] += self.sums[later[inside]]
-        return chosen, total
-
-
-def _vectors(space: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Term vectors with the squared weight and a count beside them, and a row of zeros at the end."""
-    rows = np.hstack([space * weights[:, None], weights[:, None] ** 2, np.ones((TERMS, 1))])
-    return np.vstack([rows, np.zeros(rows.shape[1])]).astype(np.float32)
-
-
-def latent_space(documents: DataFrame, items: pa.Array, weights: np.ndarray, sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """An orthonormal basis (terms by dimensions) of the leading singular vectors of TF-IDF passages.
-
-    Randomised: a random projection is multiplied by the passage matrix and its
-    transpose, and each partition adds up its own passages' part.  The fit reads
-    about ``sample`` documents, chosen by hash, and the benchmark's items, which
-    weigh four times as much as the documents so that their words are well told apart.
-    """
-    random = np.random.default_rng(7).standard_normal((TERMS, DIMENSIONS), np.float32)
-
-    def product(texts: pa.Array, out: np.ndarray) -> None:
-        values, starts = _word_values(texts)
-        terms = _terms(values)
-        if not len(terms):
-            return
-        length = LENGTHS[1]
-        blocks = _Blocks.of(terms, starts, _vectors(random, weights))
-        first, sums = blocks.passages(length, length)
-        projected = sums[:, :-2] / sums[:, -2:-1]  # rows of unit length, projected, and divided by the length again
-        order = np.argsort(terms, kind="stable")
-        passage = np.searchsorted(blocks.first[first], np.arange(len(terms)), "right") - 1
-        found, begin = np.unique(terms[order], return_index=True)
-        out[found] += np.add.reduceat(projected[passage[order]], begin, axis=0) * weights[found, None]
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros((TERMS, DIMENSIONS), np.float32)
-        for batch in batches:
-            for start, stop in slices(batch["text"], TEXT_BYTES):
-                product(batch["text"][start:stop], out)
-        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], names=["part"])
-
-    total = max(1, documents.count())
-    chosen = documents.where(F.pmod(F.xxhash64("text"), F.lit(total)) < sample).select("text")
-    corpus = np.zeros((TERMS, DIMENSIONS), np.float32)
-    for row in chosen.repartition(6).mapInArrow(partial, "part binary").toLocalIterator():
-        corpus += np.frombuffer(row["part"], np.float32).reshape(corpus.shape)
-    own = np.zeros_like(corpus)
-    product(items, own)
-    scale = 4 * np.linalg.norm(corpus) / max(float(np.linalg.norm(own)), 1e-9)
-    basis, _ = np.linalg.qr(corpus + own * (scale or 1.0))
-    return basis.astype(np.float32)
-
-
 def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence; a bit of one number stands for each word of the item."""
     places: dict[int, int] = {}
@@ -164,68 +49,108 @@ class Item(NamedTuple):
     answer: list[int]  # words of the answer, or of the last sentence
 
 
-def _near(passages: np.ndarray, targets: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, target) of every pair with that cosine or more."""
-    rows = max(1, COSINES // len(targets))
-    found = [np.nonzero(passages[at : at + rows] @ targets.T >= cosine) for at in range(0, max(len(passages), 1), rows)]
-    return (
-        np.concatenate([passage + i * rows for i, (passage, _) in enumerate(found)]),
-        np.concatenate([which for _, which in found]),
-    )
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of every range, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
 
+class _Index:
+    """The words of all items, and the windows of a text that have enough of them.
 
-def _search(items: list[Item], vectors: np.ndarray, cosine: float, overlap: float):
-    """A function that finds the items in batches of documents; ``vectors`` are those of the terms."""
-    sums = np.stack([vectors[_terms(np.array(item.words, np.uint64))].sum(axis=0) for item in items])[:, :-2]
-    targets = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    by_length = {}
-    for length in LENGTHS:
-        own = [i for i, item in enumerate(items) if min(LENGTHS, key=lambda x: abs(np.log(x / len(item.words)))) == length]
-        by_length[length] = np.array(own, np.int64)
+    An item of n words is looked for in windows of 3 n words that begin every n
+    words of a text, so any stretch of up to 2 n words lies whole in one of them.
+    """
+
+    def __init__(self, items: list[Item], overlap: float):
+        self.size = np.array([len(item.words) for item in items])
+        self.starts = np.cumsum(self.size) - self.size
+        self.needed = np.maximum(1, np.ceil(overlap * self.size - 1e-9).astype(np.int64))
+        self.own = np.repeat(np.arange(len(items)), self.size)
+        self.vocabulary, self.word = np.unique(np.concatenate([np.array(i.words, np.uint64) for i in items]), return_inverse=True)
+        order = np.lexsort((self.word, self.own))
+        same = np.append(False, (np.diff(self.word[order]) == 0) & (np.diff(self.own[order]) == 0))
+        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+        self.earlier = np.empty(len(order), np.int64)  # how often the item has the word before
+        self.earlier[order] = np.arange(len(order)) - first
+
+    def windows(self, values: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, last word + 1) of the windows that have as many of an item's words as it needs.
+
+        If an item needs m of n words, a window with m of them has one of any
+        n - m + 1.  Those that are rarest in ``values`` lead to the few windows
+        whose words are counted.
+        """
+        word = np.minimum(np.searchsorted(self.vocabulary, values), len(self.vocabulary) - 1)
+        place = np.flatnonzero(self.vocabulary[word] == values)
+        place = place[np.argsort(word[place], kind="stable")]
+        count = np.bincount(word[place], minlength=len(self.vocabulary))
+        first = np.cumsum(count) - count
+
+        matched = np.bincount(self.own, count[self.word] > self.earlier, len(self.size))
+        entries = np.flatnonzero((matched >= self.needed)[self.own])
+        if not len(entries):
+            return
+        entries = entries[np.lexsort((count[self.word[entries]], self.own[entries]))]
+        own = self.own[entries]
+        rank = np.arange(len(entries)) - np.searchsorted(own, own)
+        rare = entries[rank <= self.size[own] - self.needed[own]]
+
+        hits = count[self.word[rare]]
+        at, item = place[_ranges(first[self.word[rare]], hits)], np.repeat(self.own[rare], hits)
+        begins = starts[np.searchsorted(starts, at, "right") - 1]
+        number = (at - begins) // self.size[item]
+        span = len(values) + 1
+        found = [(item * span + begins + (number - k) * self.size[item])[number >= k] for k in range(3)]
+        item, begin = np.divmod(np.unique(np.concatenate(found)), span)
+        text = np.searchsorted(starts, begin, "right") - 1
+        end = np.minimum(begin + 3 * self.size[item], starts[text + 1])
+
+        places = word[place] * span + place
+        done = np.cumsum(self.size[item])
+        cuts = np.unique(np.searchsorted(done, np.arange(0, done[-1] + LOOKUPS, LOOKUPS) if len(done) else []))
+        for low, high in zip(cuts, cuts[1:]):
+            size = self.size[item[low:high]]
+            entry = _ranges(self.starts[item[low:high]], size)
+            base = self.word[entry] * span
+            nth = np.searchsorted(places, base + np.repeat(begin[low:high], size)) + self.earlier[entry]
+            inside = np.append(places, np.iinfo(np.int64).max)[np.minimum(nth, len(places))] < base + np.repeat(end[low:high], size)
+            enough = np.add.reduceat(inside, np.cumsum(size) - size, dtype=np.int64) >= self.needed[item[low:high]]
+            for i in low + np.flatnonzero(enough):
+                yield int(text[i]), int(item[i]), int(begin[i]), int(end[i])
+
+
+def _search(items: list[Item], overlap: float):
+    """A function that finds the items in batches of documents."""
+    index = _Index(items, overlap)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, float]] = []
+            best: dict[tuple[int, int], float] = {}
             for start, stop in slices(batch["text"], TEXT_BYTES):
                 values, starts = _word_values(batch["text"][start:stop])
-                best: dict[tuple[int, int], float] = {}
-                blocks = _Blocks.of(_terms(values), starts, vectors)
-                for length, own in by_length.items():
-                    if not len(own):
-                        continue
-                    first, sums = blocks.passages(length, length // 2)
-                    # A passage under half its length lies in the one before, or its text is too short for the items.
-                    long = np.flatnonzero(sums[:, -1] * 2 >= length)
-                    first, sums = first[long], sums[long]
-                    passage, which = _near(sums[:, :-2] / np.sqrt(sums[:, -2:-1]), targets[own], cosine)
-                    texts, at = blocks.own[first[passage]], blocks.first[first[passage]]
-                    for at, text, item_at in zip(at, texts, own[which]):
-                        item = items[item_at]
-                        margin = len(item.words)
-                        around = values[max(starts[text], at - margin) : min(starts[text + 1], at + length + margin)].tolist()
-                        share = common_words(item.words, around) / len(item.words)
-                        if share >= overlap and common_words(item.answer, around) >= 0.5 * len(item.answer):
-                            key = (start + int(text), item_at)
-                            best[key] = max(best.get(key, 0.0), share)
-                found += [(row, items[i].item_id, share) for (row, i), share in best.items()]
-            rows, ids, shares = zip(*found) if found else ((), (), ())
+                for text, item_at, begin, end in index.windows(values, starts):
+                    item, around = items[item_at], values[begin:end].tolist()
+                    share = common_words(item.words, around) / len(item.words)
+                    if share >= overlap and common_words(item.answer, around) >= 0.5 * len(item.answer):
+                        key = (start + text, item_at)
+                        best[key] = max(best.get(key, 0.0), share)
+            rows, ids = [row for row, _ in best], [items[i].item_id for _, i in best]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(shares, pa.float64())],
+                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(best.values(), pa.float64())],
                 names=["doc_id", "item_id", "overlap"],
             )
 
     return search
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.35, overlap: float = 0.7) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: float = 0.7) -> DataFrame:
     """(doc_id, item_id, overlap) for every document that holds a benchmark item or a close paraphrase of it.
 
-    Documents and items are passages of hashed words, weighted by rarity and
-    projected to a latent space.  The cosine divides by a passage's whole length, so
-    words that no item has lower it.  A passage whose ``cosine`` with an item is
-    high enough is compared word by word: ``overlap`` of the item's words must follow in
-    order, and half of its answer (column ``answer`` if the benchmark has one, else
-    its last sentence).
+    A document holds an item if ``overlap`` of the item's words follow in order
+    within a stretch of up to twice its length, and half of its answer (column
+    ``answer`` if the benchmark has one, else its last sentence) beside them.  Items
+    of any length and number are found: only places that have too few of an item's
+    words are passed over.
 
     Case and punctuation don't count.  Null and empty texts and items have no
     leaks; a repeated item or document row is found as often as it stands there.
@@ -238,12 +163,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.35,
         F.col("item_id").cast("long").alias("item_id"), "text", F.coalesce(answer.cast("string"), sentence).alias("answer")
     )
     blocks = -(-asked.count() // BLOCK_ITEMS)
-    weights = term_weights(texts) if blocks else None
     found = []
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        item_texts = pa.array(part["text"], pa.string())
-        values, starts = _word_values(item_texts)
+        values, starts = _word_values(pa.array(part["text"], pa.string()))
         answers, answer_starts = _word_values(pa.array(part["answer"], pa.string()))
         items = [
             Item(int(item_id), values[a:b].tolist(), answers[c:d].tolist())
@@ -251,8 +174,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.35,
         ]
         if not items:
             continue
-        vectors = _vectors(latent_space(texts, item_texts, weights), weights)
-        found.append(texts.mapInArrow(_search(items, vectors, cosine, overlap), "doc_id long, item_id long, overlap double"))
+        found.append(texts.mapInArrow(_search(items, overlap), "doc_id long, item_id long, overlap double"))
     if not found:
         return texts.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("overlap")).limit(0)
     return reduce(DataFrame.unionByName, found)

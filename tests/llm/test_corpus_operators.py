@@ -121,6 +121,14 @@ def test_leaks_are_found_and_plain_texts_left(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(0, 0), (1, 1)}
 
 
+@pytest.mark.parametrize("count", [1000, 5000])
+def test_leaks_of_a_large_benchmark_are_all_found(spark, count):
+    items = [_prose(10_000 + i, 25) for i in range(count)]
+    texts = [f"{_prose(i, 60)} {items[i]} {_prose(i + 500, 60)}" for i in range(0, count, 5)]
+    leaks = decontamination.find_leaks(_documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} >= {(i // 5, i) for i in range(0, count, 5)}
+
+
 def test_licences_by_family(spark):
     texts = [f"{_prose(i, 50)}\n{_prose(i + 500, 40)}" for i in range(60)]
     texts += [f"{texts[0]}\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\n" + texts[1], None, ""]
