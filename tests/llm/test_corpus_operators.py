@@ -129,6 +129,14 @@ def test_leaks_of_a_large_benchmark_are_all_found(spark, count):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} >= {(i // 5, i) for i in range(0, count, 5)}
 
 
+def test_leaks_of_short_and_long_items(spark):
+    items = [_prose(700 + i, n) for i, n in enumerate([5, 8, 5, 200, 800])]
+    texts = [f"{_prose(800 + i, 300)} {item} {_prose(900 + i, 300)}" for i, item in enumerate(items)]
+    texts[2] = items[2]  # a text of five words
+    leaks = decontamination.find_leaks(_documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.where("overlap = 1").collect()} == {(i, i) for i in range(5)}
+
+
 def test_licences_by_family(spark):
     texts = [f"{_prose(i, 50)}\n{_prose(i + 500, 40)}" for i in range(60)]
     texts += [f"{texts[0]}\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.\n" + texts[1], None, ""]
