@@ -65,6 +65,8 @@ TEMPLATES = {
 FAMILIES = sorted(TEMPLATES)
 _OTHER = len(FAMILIES)
 _HASHED = 1 << 13
+_STRETCH = 350  # characters; twice the longest template
+_EVERYDAY = {"a", "and", "any", "as", "by", "for", "in", "is", "it", "of", "or", "that", "the", "this", "to", "under", "use", "with", "you"}
 
 
 def _grams(paragraph: Column) -> Column:
@@ -91,6 +93,53 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.explode_outer(F.split("text", "\n", -1)).alias("paragraph"))
 
 
+def _telling_words(templates: list[tuple[int, list[str]]], confirmed: float) -> str:
+    """A pattern of words of which a text has at least one if it repeats ``confirmed`` of a template."""
+    telling = set()
+    for _, grams in templates:
+        left = grams
+        for word in sorted((g for g in grams if " " not in g), key=lambda w: (w in _EVERYDAY, -len(w), w)):
+            if len(left) < confirmed * len(grams):
+                break
+            left = [g for g in left if word not in g.split(" ")]
+            telling.add(word)
+    return rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(telling))})(?![\p{{L}}\p{{N}}])"
+
+
+def stretches(documents: DataFrame, telling: str) -> DataFrame:
+    """(doc_id, row, first, last, paragraph) for every line, and for neighbouring lines that may be one wrapped notice.
+
+    Neighbouring lines are joined from each line on, by two, three and more, up to a
+    line without letters or digits or until they are longer than a notice.  Joined
+    lines without a word of the pattern ``telling`` are left out.
+    """
+    lines = F.split("text", "\n", -1)
+    joined = F.transform(  # a line with more than a notice counts by its end when it comes first, by its start when last
+        "_lines", lambda line, i: F.aggregate(
+            F.slice("_lines", i + 2, _STRETCH // 2),
+            F.struct(F.expr("array()").cast("array<string>").alias("texts"), F.substring(line, -_STRETCH, _STRETCH).alias("text"),
+                     F.rlike(line, F.lit(r"[\p{L}\p{N}]")).alias("open")),
+            lambda seen, more: F.when(
+                seen["open"] & (F.length(seen["text"]) < _STRETCH) & F.rlike(more, F.lit(r"[\p{L}\p{N}]")),
+                F.struct(
+                    F.array_append(seen["texts"], F.concat_ws(" ", seen["text"], F.substring(more, 1, _STRETCH))).alias("texts"),
+                    F.concat_ws(" ", seen["text"], F.substring(more, 1, _STRETCH)).alias("text"), F.lit(True).alias("open"),
+                ),
+            ).otherwise(F.struct(seen["texts"].alias("texts"), seen["text"].alias("text"), F.lit(False).alias("open"))),
+            lambda seen: F.filter(
+                F.transform(seen["texts"], lambda text, k: F.struct(i.alias("first"), (i + k + 1).alias("last"), text.alias("paragraph"))),
+                lambda s: F.rlike(s["paragraph"], F.lit(telling)),
+            ),
+        ),
+    )
+    single = F.transform("_lines", lambda line, i: F.struct(i.alias("first"), i.alias("last"), line.alias("paragraph")))
+    return (
+        documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), lines.alias("_lines"))
+        .withColumn("_parts", F.when(F.rlike("text", F.lit(telling)), F.concat(single, F.flatten(joined))).otherwise(single))
+        .select("doc_id", "row", F.explode_outer("_parts").alias("_part")).select("doc_id", "row", "_part.*")
+    )
+
+
 class LicenseClassifier:
     """Logistic regression over hashed words and word pairs, with a calibrated chance that a notice is of the
     family it names."""
@@ -149,30 +198,45 @@ def train_classifier(documents: DataFrame, sample: int = 20_000) -> LicenseClass
 
 
 def find_licenses(documents: DataFrame, classifier: LicenseClassifier, confident: float = 0.5, confirmed: float = 0.6) -> DataFrame:
-    """One row for each document with the licence families that its paragraphs (lines) state.
+    """One row for each document with the licence families that it states, on one line or wrapped over several.
 
-    A paragraph counts when the classifier is ``confident`` and the paragraph
-    repeats ``confirmed`` of one of the family's templates.  If it is confident but
-    no template agrees, the notice counts in ``n_unknown``.  A null or empty text
+    A line, or a stretch of neighbouring lines, is a notice when the classifier is
+    ``confident`` and the text repeats ``confirmed`` of one of the family's
+    templates.  Of notices that share a line, the one that repeats most of its
+    template counts, and of equal ones the shortest.  A line of which the classifier is
+    confident but that is in no notice counts in ``n_unknown``.  A null or empty text
     has no notice; rows that share a doc_id count as one document.
     """
-    found = classifier.scored(paragraphs(documents).withColumn("grams", F.coalesce(_grams(F.col("paragraph")), F.array().cast("array<string>"))))
+    parts = stretches(documents, _telling_words(classifier.templates, confirmed))
+    found = classifier.scored(parts.withColumn("grams", F.coalesce(_grams(F.col("paragraph")), F.array().cast("array<string>"))))
     coverage = F.lit(0.0)
     for family in range(_OTHER):
         coverage = F.when(F.col("family") == family, _coverage(F.col("grams"), classifier.templates, family)).otherwise(coverage)
     notice = F.col("confidence") >= confident
+    place = [F.col("row"), F.col("first"), F.col("last")]
+    ranked = F.struct((-F.col("coverage")).alias("rank"), (F.col("last") - F.col("first")).alias("more"), *place, "family", "confidence")
+
+    def apart(chosen: Column, part: Column) -> Column:
+        return ~F.exists(chosen, lambda c: (c["row"] == part["row"]) & (c["first"] <= part["last"]) & (part["first"] <= c["last"]))
+
     return (
         found.withColumn("coverage", F.when(notice, coverage))
         .withColumn("known", notice & (F.col("coverage") >= confirmed))
         .groupBy("doc_id")
         .agg(
-            F.coalesce(F.bit_or(F.when(F.col("known"), F.expr("shiftleft(1L, family)"))), F.lit(0)).alias("bits"),
-            F.count(F.when(F.col("known"), 1)).alias("n_notices"),
-            F.count(F.when(notice & ~F.col("known"), 1)).alias("n_unknown"),
-            F.max(F.when(F.col("known"), F.col("confidence"))).alias("confidence"),
+            F.sort_array(F.collect_list(F.when(F.col("known"), ranked))).alias("known"),
+            F.collect_list(F.when(notice & ~F.col("known") & (F.col("first") == F.col("last")), F.struct(*place))).alias("unknown"),
+        )
+        .withColumn("notices", F.aggregate(
+            "known", F.slice("known", 1, 0), lambda chosen, part: F.when(apart(chosen, part), F.array_append(chosen, part)).otherwise(chosen)
+        ))
+        .select(
+            "doc_id",
+            F.filter(F.lit(FAMILIES), lambda name, i: F.exists("notices", lambda n: n["family"] == i)).alias("licenses"),
+            F.size("notices").cast("long").alias("n_notices"),
+            F.size(F.filter("unknown", lambda part: apart(F.col("notices"), part))).cast("long").alias("n_unknown"),
+            F.array_max(F.transform("notices", lambda n: n["confidence"])).alias("confidence"),
         )
-        .withColumn("licenses", F.filter(F.lit(FAMILIES), lambda name, i: F.getbit(F.col("bits"), i) == 1))
-        .select("doc_id", "licenses", "n_notices", "n_unknown", "confidence")
     )
 
 

@@ -145,6 +145,34 @@ def test_licences_by_family(spark):
     assert [r["licenses"] for r in found] == [[]] * 60 + [["mit"], ["apache"], [], []]
 
 
+def test_licence_notices_over_several_lines(spark):
+    mit = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ */"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    lgpl = """You can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    texts = [f"{_prose(i, 50)}\n{_prose(i + 500, 40)}" for i in range(60)]
+    texts += [f"{texts[0]}\n\n{mit}\n{texts[1]}", f"{gpl}\n\n{texts[2]}", f"{texts[3]}\n{lgpl}\n{texts[4]}", f"{texts[5]}\n{bsd}"]
+    documents = _documents(spark, texts)
+    found = licenses.find_licenses(documents, licenses.train_classifier(documents)).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [[]] * 60 + [["mit"], ["gpl"], ["lgpl"], ["bsd"]]
+    assert [r["n_notices"] for r in found[60:]] == [1] * 4
+
+
 def test_archive_records_link_to_their_source(spark):
     # a made-up response with a comment, a script and entities
     page = '<html><title>T &amp; U</title><!-- <p>no</p> --><script>var a="</p>"</script><p>One &lt; two</p><p>Three</html>'
