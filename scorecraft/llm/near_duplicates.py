@@ -86,14 +86,27 @@ def _banded(signature: np.ndarray, bands: int) -> np.ndarray:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Keys of a text's bands; texts that share one are candidates.  None for a text without words."""
+    """Keys of a text's bands; texts that share one are candidates.  None for a text without words.
+
+    A text that repeats shingles has a second set of bands, in which each shingle
+    weighs the same.  So texts whose sets are alike meet, however often each repeats
+    its shingles.  For other texts both sets are equal.
+    """
     for texts in batches:
         parts = []
         for start, stop in slices(texts):
             document, value, count = shingles(texts[start:stop])
             signature = weighted_minhash(document, value, 1 + np.log(count), stop - start, BANDS * BAND_SIZE)
-            filled = np.unique(document)
-            parts.append(_lists(np.repeat(filled, BANDS), _banded(signature, BANDS)[filled].ravel(), stop - start))
+            keys, filled = _banded(signature, BANDS), np.unique(document)
+            again = np.unique(document[count > 1])
+            own = np.isin(document, again)
+            signature = weighted_minhash(document[own], value[own], np.ones(own.sum()), stop - start, BANDS * BAND_SIZE)
+            even = _banded(signature, BANDS)[again]
+            other = even != keys[again]
+            parts.append(_lists(
+                np.concatenate([np.repeat(filled, BANDS), np.repeat(again, other.sum(axis=1))]),
+                np.concatenate([keys[filled].ravel(), even[other]]), stop - start,
+            ))
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 

@@ -92,6 +92,17 @@ def test_near_duplicates_and_repeated_rows(spark, odd_texts):
     assert near_duplicates.drop_near_duplicates(twice).count() == len(odd_texts) - 3
 
 
+def test_near_duplicates_that_repeat_a_block(spark):
+    texts = []
+    for i in range(60):
+        page = _prose(2000 + i, 204).split()
+        copy = [*page[:100] * 12, *page[100:]]
+        copy[-20], copy[-50], copy[-80] = "x", "y", "z"
+        texts += [" ".join(page), " ".join(copy)]
+    rows = near_duplicates.near_duplicate_classes(_documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(120)}
+
+
 def test_quality_statistics_and_outliers(spark):
     plain = [_prose(i, 120) for i in range(300)]
     junk = [" ".join(w + "###$$" for w in _prose(1000 + i, 120).split()) for i in range(5)]
