@@ -19,8 +19,8 @@ from scorecraft.session import work_dir
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_SIZE = 6  # at a similarity of 0.8, all 30 bands of 6 differ once in 9,000 pairs
-FINE_BANDS = 100
-FINE_BAND_SIZE = 12  # all 100 differ once in 1,200 pairs of similarity 0.8, and agree once in 140 of 0.45
+FINE_BANDS = 130
+FINE_BAND_SIZE = 12  # all 130 differ once in 10,000 pairs of similarity 0.8, and one agrees once in 110 of 0.45
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
