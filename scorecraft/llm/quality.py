@@ -65,7 +65,10 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 # For each statistic compared, the difference that is ordinary in any corpus.  It is added to the measured spread, so a
 # statistic that nearly all texts share doesn't turn every small difference into an outlier.
-ORDINARY = {"word_length": 0.05, "symbols": 0.04, "dup_lines": 0.12, "repeat_words": 0.12}
+ORDINARY = {"word_length": 0.05, "symbols": 0.04, "dup_lines": 0.03, "repeat_words": 0.03}
+# Lines and words without a repeat that are added to each text: one repeated line is a large share of a short text, but
+# says little about it.
+ADDED_LINES, ADDED_WORDS = 10, 200
 _NAMES = list(ORDINARY)
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
 
@@ -75,8 +78,8 @@ def _features() -> dict[str, Column]:
     return {
         "word_length": F.log(F.col("word_chars") / F.col("n_words")),
         "symbols": F.sqrt(F.col("n_symbols") / F.col("word_chars")),
-        "dup_lines": F.col("n_dup_lines") / F.col("n_lines"),
-        "repeat_words": F.col("n_repeat_words") / F.col("n_words"),
+        "dup_lines": F.col("n_dup_lines") / (F.col("n_lines") + ADDED_LINES),
+        "repeat_words": F.col("n_repeat_words") / (F.col("n_words") + ADDED_WORDS),
     }
 
 

@@ -111,6 +111,14 @@ def test_quality_statistics_and_outliers(spark):
     assert (rows[-1]["n_repeat_words"], rows[-1]["word_chars"], rows[-2]["n_words"]) == (6, 6, 0)
 
 
+def test_texts_far_more_repetitive_than_their_group_are_rejected(spark):
+    plain = [_prose(i, 120) for i in range(300)]
+    phrase, line = _prose(3000, 105), _prose(3001, 10)
+    texts = [*plain, f"{_prose(3002, 200)} {phrase} {_prose(3003, 190)} {phrase}", f"{_prose(3004, 60)}\n{line}\n{line}"]
+    rows = quality.judge_quality(_documents(spark, texts), min_rows=50).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * 300 + [False, True] and not rows[300]["base_failed"]
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"aa": "an the or in ing", "bb": "ña cio que rre os"}
     rows = [(i, _prose(i, 60, kinds[lang]), lang, "s", None) for i, lang in enumerate(["aa", "bb"] * 40)]
