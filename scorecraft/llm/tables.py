@@ -17,3 +17,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "embeddings"))
