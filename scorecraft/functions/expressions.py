@@ -35,13 +35,10 @@ def safe_rate(num: ColumnOrName, den: ColumnOrName) -> Column:
 def split_two_numbers(text: ColumnOrName) -> tuple[Column, Column]:
     """First two integers of a text split on runs of non-digits.
 
-    '2–1 (4–2 pen)' gives 2 and 1.  Fewer than two numbers gives null for both.
+    '2–1 (4–2 pen)' gives 2 and 1, '3' gives 3 and null.
     """
     parts = F.filter(F.split(_c(text), "[^0-9]+"), lambda x: x != "")
-    ok = F.size(parts) >= 2
-    first = F.when(ok, F.get(parts, 0).try_cast("int"))
-    second = F.when(ok, F.get(parts, 1).try_cast("int"))
-    return first, second
+    return F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
 
 
 def logistic(x: ColumnOrName) -> Column:

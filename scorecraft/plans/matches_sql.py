@@ -4,10 +4,8 @@
 _CLEAN = """
 clean AS (
     SELECT DISTINCT match_id, match_date, home_team, away_team, xg_home, xg_away,
-        CASE WHEN len(regexp_extract_all(score, '[0-9]+')) >= 2
-             THEN TRY_CAST(regexp_extract_all(score, '[0-9]+')[1] AS INTEGER) END AS goals_home,
-        CASE WHEN len(regexp_extract_all(score, '[0-9]+')) >= 2
-             THEN TRY_CAST(regexp_extract_all(score, '[0-9]+')[2] AS INTEGER) END AS goals_away
+        TRY_CAST(regexp_extract_all(score, '[0-9]+')[1] AS INTEGER) AS goals_home,
+        TRY_CAST(regexp_extract_all(score, '[0-9]+')[2] AS INTEGER) AS goals_away
     FROM match_results
     WHERE match_id IS NOT NULL AND match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
       AND xg_home IS NOT NULL AND xg_away IS NOT NULL AND score IS NOT NULL

@@ -64,7 +64,7 @@ def test_split_two_numbers_handles_dashes_and_notes(spark):
     df = spark.createDataFrame(rows, "s string")
     a, b = split_two_numbers("s")
     got = [(r[0], r[1]) for r in df.select(a, b).collect()]
-    assert got == [(2, 1), (3, 3), (0, 2), (None, None), (None, None), (None, None)]
+    assert got == [(2, 1), (3, 3), (0, 2), (5, None), (None, None), (None, None)]
 
 
 def test_latest_per_key_keeps_latest_and_collapses_repeats(spark):
