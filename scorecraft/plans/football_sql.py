@@ -280,3 +280,11 @@ PLAYS_UPSERT_SQL = "WITH" + _CURRENT_PLAYS + """
 SELECT play_id, game_id, season, epa, play_type, posteam, defteam, loaded_at FROM current_plays"""
 GAMES_UPSERT_SQL = "WITH" + _CURRENT_GAMES + """
 SELECT game_id, season, game_type, home_team, away_team, home_score, away_score, updated_at FROM current_games"""
+
+PLAY_RANKING_SQL = "WITH" + _VALID_PLAYS + """
+SELECT v.play_id, v.season, v.posteam, v.epa, c.description,
+       row_number() OVER (ORDER BY v.epa DESC, v.play_id) AS all_time_place,
+       row_number() OVER (PARTITION BY v.season ORDER BY v.epa DESC, v.play_id) AS season_place,
+       CASE WHEN count(*) OVER () > 1
+            THEN (rank() OVER (ORDER BY v.epa) - 1) / (count(*) OVER () - 1) END AS percentile
+FROM valid_plays v JOIN current_plays c USING (play_id)"""
