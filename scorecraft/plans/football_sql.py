@@ -288,3 +288,56 @@ SELECT v.play_id, v.season, v.posteam, v.epa, c.description,
        CASE WHEN count(*) OVER () > 1
             THEN (rank() OVER (ORDER BY v.epa) - 1) / (count(*) OVER () - 1) END AS percentile
 FROM valid_plays v JOIN current_plays c USING (play_id)"""
+
+_GAMES_AND_PLAYS = "WITH" + _VALID_PLAYS + "," + _CURRENT_GAMES + """,
+sides AS (
+    SELECT game_id, 'HOME' AS venue, season, gameday, home_team AS team, away_team AS opponent,
+           home_score - away_score AS margin FROM current_games
+    UNION ALL
+    SELECT game_id, 'AWAY', season, gameday, away_team, home_team, away_score - home_score FROM current_games
+)"""
+
+FORM_BEFORE_GAME_SQL = _GAMES_AND_PLAYS + """,
+earlier AS (
+    SELECT DISTINCT s.game_id, s.venue, s.team, p.game_id AS prior_id, p.margin
+    FROM sides s JOIN sides p ON p.season = s.season AND p.team = s.team AND p.gameday < s.gameday
+)
+SELECT s.game_id, s.venue, s.season, s.gameday, s.team, s.opponent,
+       (SELECT count(*) FROM earlier e WHERE e.game_id = s.game_id AND e.venue = s.venue) AS prior_games,
+       (SELECT avg(v.epa) FROM earlier e JOIN valid_plays v ON v.game_id = e.prior_id AND v.posteam = e.team
+        WHERE e.game_id = s.game_id AND e.venue = s.venue) AS prior_epa_off,
+       (SELECT avg(v.epa) FROM earlier e JOIN valid_plays v ON v.game_id = e.prior_id AND v.defteam = e.team
+        WHERE e.game_id = s.game_id AND e.venue = s.venue) AS prior_epa_def,
+       (SELECT avg(CASE WHEN e.margin > 0 THEN 1.0 WHEN e.margin <= 0 THEN 0.0 END) FROM earlier e
+        WHERE e.game_id = s.game_id AND e.venue = s.venue) AS prior_win_pct,
+       (SELECT avg(e.margin) FROM earlier e WHERE e.game_id = s.game_id AND e.venue = s.venue) AS prior_margin
+FROM sides s"""
+
+WEEKLY_RANKINGS_SQL = "WITH" + _VALID_PLAYS + "," + _CURRENT_GAMES + """,
+dated AS (
+    SELECT g.season, g.week, v.game_id, v.posteam, v.defteam, v.epa
+    FROM valid_plays v JOIN current_games g USING (game_id)
+),
+team_plays AS (
+    SELECT season, week, game_id, posteam AS team, epa AS off_epa, NULL AS def_epa FROM dated
+    UNION ALL
+    SELECT season, week, game_id, defteam, NULL, epa FROM dated
+),
+team_weeks AS (
+    SELECT w.season, w.week, t.team
+    FROM (SELECT DISTINCT season, week FROM dated) w
+    JOIN (SELECT season, team, min(week) AS first_week FROM team_plays GROUP BY 1, 2) t
+      ON t.season = w.season AND t.first_week <= w.week
+),
+rated AS (
+    SELECT w.season, w.week, w.team, count(DISTINCT p.game_id) AS games, avg(p.off_epa) AS epa_off,
+           avg(p.def_epa) AS epa_def, avg(p.off_epa) - avg(p.def_epa) AS net_epa
+    FROM team_weeks w JOIN team_plays p ON p.season = w.season AND p.team = w.team AND p.week <= w.week
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, CASE WHEN net_epa IS NOT NULL THEN dense_rank() OVER (
+        PARTITION BY season, week ORDER BY round(net_epa, 10) DESC NULLS LAST) END AS power_rank
+    FROM rated
+)
+SELECT *, lag(power_rank) OVER (PARTITION BY season, team ORDER BY week) - power_rank AS rank_change FROM ranked"""
