@@ -1,14 +1,17 @@
 """Column -> Column expressions shared by the jobs."""
 
 from scorecraft.functions.expressions import (
+    clean_name,
     flag,
     integer_text,
     is_one,
     logistic,
     normal_density,
     parse_date_any,
+    percent_text,
     pythagorean,
     ranked_names_nulls_last,
+    relabel_list,
     row_count_present,
     row_mean,
     safe_rate,
@@ -20,7 +23,7 @@ from scorecraft.functions.expressions import (
 )
 
 __all__ = [
-    "flag", "integer_text", "is_one", "logistic", "normal_density", "parse_date_any",
-    "pythagorean", "ranked_names_nulls_last", "row_count_present", "row_mean", "safe_rate",
+    "clean_name", "flag", "integer_text", "is_one", "logistic", "normal_density", "parse_date_any", "percent_text",
+    "pythagorean", "ranked_names_nulls_last", "relabel_list", "row_count_present", "row_mean", "safe_rate",
     "split_two_numbers", "sym_bin", "threshold_label", "top_names", "weighted_sum",
 ]

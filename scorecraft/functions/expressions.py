@@ -4,7 +4,7 @@ stay inside whole-stage code generation and never leave the JVM."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -142,3 +142,29 @@ def integer_text(text: ColumnOrName) -> Column:
 def sym_bin(x: ColumnOrName, width: float) -> Column:
     """Index k of the right-closed bin (k w - w/2, k w + w/2] holding x."""
     return F.ceil(_c(x) / F.lit(float(width)) - F.lit(0.5)).cast("int")
+
+
+def clean_name(header: ColumnOrName) -> Column:
+    """A header as lower-case words joined by ``_``, split where case changes too.
+
+    'NHLe SCORE' gives nh_le_score, ' ADJ PPG ' gives adj_ppg and 'gamesPlayed'
+    gives games_played; whatever is no letter or digit separates words.
+    """
+    words = F.regexp_replace(_c(header), r"(?<=\p{Ll})(?=\p{Lu})|(?<=\p{Lu})(?=\p{Lu}\p{Ll})", "_")
+    return F.trim(F.lower(F.regexp_replace(words, r"[^\p{L}\p{N}]+", "_")), F.lit("_"))
+
+
+def percent_text(value: ColumnOrName, digits: int = 2) -> Column:
+    """A percentage as text with all its decimals, such as '7.10%'; null stays null."""
+    return F.when(_c(value).isNotNull(), F.format_string(f"%.{int(digits)}f%%", _c(value).cast("double")))
+
+
+def relabel_list(names: ColumnOrName, labels: Mapping[str, str], separator: str = ", ") -> Column:
+    """A joined list with every name replaced by its label, in the same order.
+
+    Whole names are looked up, so no label is changed by another replacement; a
+    name without a label stays.
+    """
+    table = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
+    parts = F.split(_c(names), F.lit(rf"\Q{separator}\E"))
+    return F.array_join(F.transform(parts, lambda n: F.coalesce(F.try_element_at(table, n), n)), separator)

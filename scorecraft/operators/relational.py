@@ -65,3 +65,22 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] | None = None) ->
     return df.withColumn("_one", F.lit(1)).join(
         F.broadcast(stats.withColumn("_one", F.lit(1))), "_one", "left"
     ).drop("_one")
+
+
+def select_available(df: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """The candidate columns that the table has, in the candidates' order; others are skipped."""
+    return df.select(*[c for c in candidates if c in df.columns])
+
+
+BROADCAST_ROWS = 100_000
+
+
+def enrich_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with the columns of ``lookup``, whose ``on`` is unique; rows without a match keep nulls.
+
+    The lookup is broadcast only if it is found to have no more than ``most_rows``
+    rows; a larger one is joined by a shuffle.
+    """
+    if lookup.limit(most_rows + 1).count() <= most_rows:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, list(on), "left")

@@ -4,7 +4,9 @@ history, deduplicated polls, and relations among the audience metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +16,7 @@ from scorecraft.operators.stats import correlation_matrix, kernel_density, linea
 from scorecraft.operators.reshape import to_long
 from scorecraft.session import fresh_path
 from scorecraft.sources.csv import read_csv_folder
-from scorecraft.sources.files import write_partitions_replacing
+from scorecraft.sources.files import write_parquet, write_partitions_replacing
 from scorecraft.sources.replies import first_search_hit, mean_track_popularity
 from scorecraft.sources.tables import read_table
 
@@ -46,6 +48,88 @@ def build_daily_snapshots(replies: DataFrame, keep_fetched_at: bool = False) ->
     return out.select(*cols)
 
 
+@dataclass(frozen=True)
+class RoutedReplies:
+    """Replies written apart by whether they give a snapshot."""
+
+    accepted: DataFrame  # with artist_name and avg_top_track_popularity
+    quarantine: DataFrame  # as they came
+
+
+def route_replies(replies: DataFrame, path: str) -> RoutedReplies:
+    """Write every reply under ``path``, those without an artist into a partition of their own.
+
+    Each search reply is parsed once, and both parts come from the same pass, so
+    every reply is in exactly one of them.
+    """
+    hit = first_search_hit(F.col("search_json"))
+    tracks = mean_track_popularity(F.col("tracks_json"))
+    marked = replies.withColumn("_hit", hit).select(
+        "*", F.col("_hit.name").alias("artist_name"), tracks.alias("avg_top_track_popularity"),
+        F.col("_hit").isNotNull().alias("usable"),
+    ).drop("_hit")
+    stored = write_parquet(marked, path, ["usable"])
+    return RoutedReplies(
+        accepted=stored.filter(F.col("usable")).drop("usable"),
+        quarantine=stored.filter(~F.col("usable")).select(*replies.columns),
+    )
+
+
+def build_reply_audit(routed: RoutedReplies) -> DataFrame:
+    """Per polled day: replies, those that gave a snapshot and those set aside, snapshots of an artist of another
+    name or without tracks, and polls beyond the first of a name.  Names are compared without case and outer spaces."""
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(F.col(name)))
+
+    other = F.coalesce(plain("artist_name") != plain("requested_name"), F.lit(False))
+    no = F.lit(False)
+    accepted = routed.accepted.select(
+        "snapshot_date", "requested_name", F.lit(True).alias("usable"), other.alias("other_artist"),
+        (F.col("avg_top_track_popularity") == 0).alias("no_tracks"),
+    )
+    aside = routed.quarantine.select(
+        "snapshot_date", "requested_name", no.alias("usable"), no.alias("other_artist"), no.alias("no_tracks")
+    )
+    counts = ["replies", "snapshots", "unusable", "other_artist", "no_tracks"]
+    by_name = accepted.unionByName(aside).groupBy(
+        parse_date_any("snapshot_date").alias("snapshot_date"), plain("requested_name").alias("name")
+    ).agg(
+        F.count(F.lit(1)).alias("replies"), F.count_if("usable").alias("snapshots"),
+        F.count_if(~F.col("usable")).alias("unusable"), F.count_if("other_artist").alias("other_artist"),
+        F.count_if("no_tracks").alias("no_tracks"),
+    )
+    return by_name.groupBy("snapshot_date").agg(
+        *[F.sum(c).alias(c) for c in counts], (F.sum("replies") - F.count("name")).alias("repeated_polls")
+    )
+
+
+def build_audience_growth(daily: DataFrame) -> DataFrame:
+    """Per artist: followers on the first and last polled day, their growth, and the day of the largest daily gain.
+
+    ``daily`` has one snapshot per artist and day.  A gain is spread over the days
+    since the previous snapshot, so a missing day doesn't inflate it.
+    """
+    known = daily.filter(F.col("followers").isNotNull())
+    before = Window.partitionBy("artist_id").orderBy("snapshot_date")
+    days = F.date_diff("snapshot_date", F.lag("snapshot_date").over(before))
+    gains = known.withColumn("gain", (F.col("followers") - F.lag("followers").over(before)).cast("double") / days)
+    # of equal gains the earliest day: the one furthest before any fixed date
+    best = F.struct("gain", (-F.unix_date("snapshot_date")).alias("early"), "snapshot_date")
+    out = gains.groupBy("artist_id").agg(
+        F.max_by("artist_name", "snapshot_date").alias("artist_name"), F.count(F.lit(1)).alias("snapshots"),
+        F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date"),
+        F.min_by("followers", "snapshot_date").alias("followers_first"),
+        F.max_by("followers", "snapshot_date").alias("followers_last"),
+        F.max(F.when(F.col("gain").isNotNull(), best)).alias("_best"),
+    ).withColumn("followers_gained", F.col("followers_last") - F.col("followers_first"))
+    return out.select(
+        "artist_id", "artist_name", "snapshots", "first_date", "last_date", "followers_first", "followers_last",
+        "followers_gained",
+        F.try_divide(100.0 * F.col("followers_gained"), F.col("followers_first").cast("double")).alias("growth_pct"),
+        F.col("_best.gain").alias("best_daily_gain"), F.col("_best.snapshot_date").alias("best_day"),
+    )
+
+
 def write_snapshot_history(snapshots: DataFrame, path: str) -> None:
     """Write snapshots partitioned by date; rewriting a date replaces only that date."""
     rows = snapshots.filter(F.col("snapshot_date").isNotNull()).drop("requested_name")
@@ -137,3 +221,14 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Daily snapshot CSV files stacked by column name, dates in either written form."""
     rows = read_csv_folder(spark, folder, FOLDER_SCHEMA)
     return rows.withColumn("snapshot_date", parse_date_any("snapshot_date"))
+
+
+def audience_reply_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The written audit table; unusable replies stay in a quarantine table beside it."""
+    root = fresh_path(spark, "reply_audit")
+    routed = route_replies(read_table(spark, folder, "audience_replies"), f"{root}/replies")
+    return write_parquet(build_reply_audit(routed), f"{root}/audit")
+
+
+def artist_audience_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return build_audience_growth(audience_snapshot_dedup(spark, folder))

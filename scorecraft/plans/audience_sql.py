@@ -57,3 +57,32 @@ def _corr_rows() -> str:
 METRIC_CORRELATIONS_SQL = "WITH" + _SNAPSHOTS + """,
 kept AS (SELECT * FROM full_snapshots WHERE """ + " AND ".join(f"{m} IS NOT NULL" for m in _METRICS) + """)
 """ + _corr_rows()
+
+REPLY_AUDIT_SQL = "WITH" + _SNAPSHOTS + """
+SELECT p.snapshot_date, count(*) AS replies, count(s.reply_id) AS snapshots, count(*) - count(s.reply_id) AS unusable,
+       count(*) FILTER (WHERE lower(trim(s.artist_name)) <> lower(trim(p.requested_name))) AS other_artist,
+       count(*) FILTER (WHERE s.avg_top_track_popularity = 0) AS no_tracks,
+       count(*) - count(DISTINCT lower(trim(p.requested_name))) AS repeated_polls
+FROM parsed p LEFT JOIN snapshots s USING (reply_id)
+GROUP BY 1"""
+
+AUDIENCE_GROWTH_SQL = "WITH" + _SNAPSHOTS + """,
+daily AS (
+    SELECT * FROM snapshots WHERE snapshot_date IS NOT NULL AND artist_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY artist_id, snapshot_date ORDER BY fetched_at, reply_id) = 1
+),
+gains AS (
+    SELECT *, (followers - lag(followers) OVER w) / (snapshot_date - lag(snapshot_date) OVER w) AS gain
+    FROM daily WHERE followers IS NOT NULL
+    WINDOW w AS (PARTITION BY artist_id ORDER BY snapshot_date)
+)
+SELECT artist_id, arg_max(artist_name, snapshot_date) AS artist_name, count(*) AS snapshots,
+       min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+       arg_min(followers, snapshot_date) AS followers_first, arg_max(followers, snapshot_date) AS followers_last,
+       arg_max(followers, snapshot_date) - arg_min(followers, snapshot_date) AS followers_gained,
+       100 * (arg_max(followers, snapshot_date) - arg_min(followers, snapshot_date))
+           / nullif(arg_min(followers, snapshot_date), 0) AS growth_pct,
+       max(gain) AS best_daily_gain,
+       (SELECT min(g.snapshot_date) FROM gains g WHERE g.artist_id = gains.artist_id
+        AND g.gain = (SELECT max(h.gain) FROM gains h WHERE h.artist_id = gains.artist_id)) AS best_day
+FROM gains GROUP BY artist_id"""

@@ -62,3 +62,18 @@ binned AS (SELECT CAST(ceil(adj_ppg / 0.05 - 0.5) AS INTEGER) AS k, adj_ppg_quar
 SELECT "group", k, k * 0.05 AS bin_center, count(*) AS count FROM (
     SELECT 'All' AS "group", k FROM binned UNION ALL SELECT adj_ppg_quartile AS "group", k FROM binned)
 GROUP BY 1, 2"""
+
+ADJUSTED_SCORING_SQL = """
+WITH factors AS (
+    SELECT league, sum(adj_ppg) / sum(ppg) AS league_factor
+    FROM prospects WHERE adj_ppg IS NOT NULL AND ppg > 0 GROUP BY league
+),
+rated AS (
+    SELECT prospect_id, p.league, f.league_factor, adj_ppg,
+           CASE WHEN gp > 0 AND regexp_full_match(trim(pts), '[+-]?[0-9]+') THEN CAST(trim(pts) AS INTEGER) / gp END AS calc_ppg
+    FROM prospects p LEFT JOIN factors f ON f.league = p.league
+)
+SELECT prospect_id, league, league_factor, calc_ppg, calc_ppg * league_factor AS calc_adj_ppg,
+       coalesce(adj_ppg, calc_ppg * league_factor) AS full_adj_ppg,
+       adj_ppg IS NULL AND calc_ppg * league_factor IS NOT NULL AS was_filled
+FROM rated"""

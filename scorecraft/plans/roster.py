@@ -9,17 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scorecraft.functions.expressions import ranked_names_nulls_last, row_mean, safe_rate, weighted_sum
+from scorecraft.functions.expressions import ranked_names_nulls_last, relabel_list, row_mean, safe_rate, weighted_sum
 from scorecraft.operators.ranking import row_number_desc
 from scorecraft.operators.relational import attach
 from scorecraft.operators.reshape import to_long
+from scorecraft.session import fresh_path
+from scorecraft.sources.csv import read_csv, write_csv
 from scorecraft.sources.tables import read_table
 
 OFFENSE_METRICS = ["ppg", "gpg", "apg", "sog_pg", "sht_pct"]
 DEFENSE_METRICS = ["blocks_pg", "hits_pg", "net_puck_diff", "possession", "pm_pg", "pim_pg"]
 OFFENSE_SHARE, DEFENSE_SHARE = 0.55, 0.45
 
+# How reports name the metrics.
+METRIC_LABELS = {
+    "ppg": "Points / Game (PPG)",
+    "gpg": "Goals / Game (GPG)",
+    "apg": "Assists / Game (APG)",
+    "sog_pg": "Shots / Game",
+    "sht_pct": "Shooting %",
+    "blocks_pg": "Blocks / Game",
+    "hits_pg": "Hits / Game",
+    "net_puck_diff": "Net Puck Diff",
+    "possession": "Possession (TA/(TA+GA))",
+    "pm_pg": "+/- per Game",
+    "pim_pg": "PIM / Game (lower=better)",
+}
+
 
 def build_player_rates(skaters: DataFrame) -> DataFrame:
     return skaters.withColumns({
@@ -114,6 +132,20 @@ def build_metric_long(summary: DataFrame) -> DataFrame:
     return off.unionByName(de)
 
 
+def build_scouting_report(summary: DataFrame) -> DataFrame:
+    """One readable row per country: its ranks, and its best and worst metrics of each side by their display labels."""
+    sides = build_top_bottom(summary).groupBy("country").agg(*[
+        F.max(F.when(F.col("side") == side, relabel_list(names, METRIC_LABELS))).alias(f"{side.lower()}_{end}")
+        for side in ("Offense", "Defense") for names, end in (("top2", "best"), ("bot2", "worst"))
+    ])
+    ranks = build_two_way_index(summary).select("country", "two_way_rank", "offense_rank", "defense_rank")
+    return attach(ranks, sides, ["country"])
+
+
+REPORT_SCHEMA = ("country string, two_way_rank int, offense_rank int, defense_rank int, offense_best string, "
+                 "offense_worst string, defense_best string, defense_worst string")
+
+
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return build_country_summary(read_table(spark, folder, "skaters"))
 
@@ -136,3 +168,10 @@ def country_mean_quadrants(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_metric_zscores_long(spark: SparkSession, folder: str) -> DataFrame:
     return build_metric_long(_summary(spark, folder))
+
+
+def country_scouting_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as published: a CSV file with a header, read back."""
+    path = fresh_path(spark, "country_scouting_report")
+    write_csv(build_scouting_report(_summary(spark, folder)), path)
+    return read_csv(spark, path, T.StructType.fromDDL(REPORT_SCHEMA))

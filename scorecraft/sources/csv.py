@@ -4,7 +4,9 @@ text, and folders of files whose headers list the columns in different orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,13 +82,16 @@ def read_csv_folder(
     folder: str,
     schema: T.StructType,
     pattern: str = "*.csv",
+    name_of: Callable[[Column], Column] = F.trim,
 ) -> DataFrame:
     """Every CSV file under ``folder`` stacked, values aligned by column name.
 
     Each file's first line names its columns, so files may order them
     differently or lack some (missing columns are null).  A value belongs to the
     name at its own place in the header; cells under a blank name are left out,
-    and of a repeated name the first column counts.  Quoted cells may hold line
+    and of a repeated name the first column counts.  ``name_of`` turns a header cell into
+    the name it stands for: by default its text without outer spaces;
+    ``clean_name`` reads headers written in other ways.  Empty text is null.  Quoted cells may hold line
     breaks, so each file is read in one task.  A file's header is its first row,
     found by a grouped reduction per file and joined back to that file's rows.
     """
@@ -115,7 +120,7 @@ def read_csv_folder(
         rows.groupBy("_file")
         .agg(F.min_by(F.struct("_pos", "_cells"), "_pos").alias("_h"))
         .select("_file", F.col("_h._pos").alias("_hpos"),
-                F.transform("_h._cells", lambda c: F.trim(c)).alias("_names"))
+                F.transform("_h._cells", name_of).alias("_names"))
     )
     data = rows.join(headers, "_file").filter(F.col("_pos") != F.col("_hpos"))
     out = []
@@ -123,5 +128,7 @@ def read_csv_folder(
         v = F.get("_cells", F.array_position("_names", f.name).cast("int") - 1)
         if not isinstance(f.dataType, T.StringType):
             v = F.trim(v).try_cast(f.dataType)
+        else:
+            v = F.nullif(v, F.lit(""))
         out.append(v.alias(f.name))
     return data.select(*out)
