@@ -1,12 +1,10 @@
 """Play-by-play log to team-season rates, percentile index and champion reports.
 
-Data flow (one shuffle of the raw log, then only small aggregates):
+Data flow (the raw log is reduced once, then only small aggregates follow):
 
   plays --latest per play_id--> current plays --rule--> valid plays
-        valid plays --groupBy(season, offense)--> offense + situational counts
-        valid plays --groupBy(season, defense)--> defense counts
-        valid plays --groupBy(season, game, drive, offense)--> red-zone drives
-        valid plays --groupBy(season, offense, passer)--> passer totals -> top passer
+        valid plays --measures summed by drive and passer--> play counts
+  play counts --> offense, situational and defense rates, red-zone drives, top passer
   games --latest per game_id--> current games --two sides--> close-game record
 
 Every aggregation over plays is a hash aggregate with map-side partial
@@ -128,39 +126,65 @@ def build_valid_plays(plays: DataFrame, columns: Sequence[str] | None = None) ->
 # ---------------------------------------------------------------- team rates
 
 
-def _offense_counts(valid: DataFrame) -> DataFrame:
+def measure_plays(valid: DataFrame) -> DataFrame:
+    """Each valid play as keys and numbers that can be summed at any grain.
+
+    Every team rate is a ratio of such sums, so the builders below take these rows
+    as well as ``build_play_counts``, their sums by drive and passer.
+    """
+    third, touchdown = F.col("down") == 3, is_one("touchdown")
+    dropback = (F.col("play_type") == "pass") | is_one("sack")
+    turnovers, pressure = _zero("interception") + _zero("fumble_lost"), is_one("sack") | is_one("qb_hit")
+    return valid.select(
+        *PLAY_COUNT_KEYS,
+        F.lit(1).alias("plays"), F.col("epa"), flag(F.col("epa") > 0).alias("successes"), turnovers.alias("turnovers"),
+        flag(third).alias("third_downs"), flag(third & (is_one("first_down") | touchdown)).alias("third_down_conversions"),
+        _zero("penalty").alias("penalties"), _zero("penalty_yards").alias("penalty_yards"),
+        flag(F.col("yardline_100") <= RED_ZONE_YARDS).alias("red_zone_plays"), flag(touchdown).alias("touchdowns"),
+        flag(dropback).alias("dropbacks"), flag(pressure).alias("pressures"),
+        F.when(dropback, F.col("epa")).otherwise(0.0).alias("dropback_epa"),
+        F.when(dropback, turnovers).otherwise(0).alias("dropback_turnovers"),
+        F.when(dropback, _zero("sack")).otherwise(0).alias("dropback_sacks"),
+        flag(dropback & pressure).alias("dropback_pressures"),
+    )
+
+
+PLAY_COUNT_KEYS = ["season", "game_id", "drive", "posteam", "defteam", "passer_player_id"]
+
+
+def build_play_counts(measured: DataFrame) -> DataFrame:
+    """The measures summed by drive and passer: the one reduction of the play log that all team rates roll up."""
+    return measured.groupBy(*PLAY_COUNT_KEYS).agg(
+        *[F.sum(c).alias(c) for c in measured.columns if c not in PLAY_COUNT_KEYS]
+    )
+
+
+def _offense_counts(measured: DataFrame) -> DataFrame:
     """Offense and situational counts share one aggregation per (season, posteam)."""
-    third = F.col("down") == 3
-    return valid.groupBy("season", F.col("posteam").alias("team")).agg(
-        F.count(F.lit(1)).alias("offensive_plays"),
+    return measured.groupBy("season", F.col("posteam").alias("team")).agg(
+        F.sum("plays").alias("offensive_plays"),
         F.sum("epa").alias("offensive_epa"),
-        F.count_if(F.col("epa") > 0).alias("successful_plays"),
-        F.sum(_zero("interception") + _zero("fumble_lost")).cast("bigint").alias("offensive_turnovers"),
-        F.count_if(third).alias("third_down_attempts"),
-        F.count_if(third & (is_one("first_down") | is_one("touchdown"))).alias("third_down_conversions"),
-        F.sum(_zero("penalty")).cast("bigint").alias("penalties"),
-        F.sum(_zero("penalty_yards")).cast("bigint").alias("penalty_yards"),
+        F.sum("successes").alias("successful_plays"),
+        F.sum("turnovers").alias("offensive_turnovers"),
+        F.sum("third_downs").alias("third_down_attempts"),
+        F.sum("third_down_conversions").alias("third_down_conversions"),
+        F.sum("penalties").alias("penalties"),
+        F.sum("penalty_yards").alias("penalty_yards"),
     )
 
 
-def _red_zone(valid: DataFrame) -> DataFrame:
+def _red_zone(measured: DataFrame) -> DataFrame:
     """Drives with a play inside the 20, and those that also scored a touchdown."""
-    drives = valid.filter(F.col("drive").isNotNull()).groupBy(
+    drives = measured.filter(F.col("drive").isNotNull()).groupBy(
         "season", "game_id", "drive", F.col("posteam").alias("team")
-    ).agg(
-        F.max(flag(F.col("yardline_100") <= RED_ZONE_YARDS)).alias("trip"),
-        F.max(flag(is_one("touchdown"))).alias("td"),
-    )
+    ).agg((F.max("red_zone_plays") > 0).alias("trip"), (F.max("touchdowns") > 0).alias("td"))
     return drives.groupBy("season", "team").agg(
-        F.sum("trip").cast("bigint").alias("red_zone_trips"),
-        F.sum(F.col("trip") * F.col("td")).cast("bigint").alias("red_zone_td"),
+        F.count_if("trip").alias("red_zone_trips"), F.count_if(F.col("trip") & F.col("td")).alias("red_zone_td")
     )
 
 
-def build_team_offense(valid: DataFrame) -> DataFrame:
-    counts = _offense_counts(valid)
-    rz = _red_zone(valid)
-    j = counts.join(rz, ["season", "team"], "left")
+def build_team_offense(measured: DataFrame) -> DataFrame:
+    j = _offense_counts(measured).join(_red_zone(measured), ["season", "team"], "left")
     return j.select(
         "season", "team", "offensive_plays", "offensive_epa", "successful_plays", "offensive_turnovers",
         _zero("red_zone_trips").cast("bigint").alias("red_zone_trips"),
@@ -172,16 +196,15 @@ def build_team_offense(valid: DataFrame) -> DataFrame:
     )
 
 
-def build_team_defense(valid: DataFrame) -> DataFrame:
-    third = F.col("down") == 3
-    agg = valid.groupBy("season", F.col("defteam").alias("team")).agg(
-        F.count(F.lit(1)).alias("defensive_plays"),
+def build_team_defense(measured: DataFrame) -> DataFrame:
+    agg = measured.groupBy("season", F.col("defteam").alias("team")).agg(
+        F.sum("plays").alias("defensive_plays"),
         F.sum("epa").alias("defensive_epa_allowed"),
-        F.count_if((F.col("play_type") == "pass") | is_one("sack")).alias("dropbacks_faced"),
-        F.count_if(is_one("sack") | is_one("qb_hit")).alias("pressures"),
-        F.sum(_zero("interception") + _zero("fumble_lost")).cast("bigint").alias("takeaways"),
-        F.count_if(third).alias("third_down_plays"),
-        F.count_if(third & ~is_one("first_down") & ~is_one("touchdown")).alias("third_down_stops"),
+        F.sum("dropbacks").alias("dropbacks_faced"),
+        F.sum("pressures").alias("pressures"),
+        F.sum("turnovers").alias("takeaways"),
+        F.sum("third_downs").alias("third_down_plays"),
+        F.sum(F.col("third_downs") - F.col("third_down_conversions")).alias("third_down_stops"),
     )
     return agg.select(
         "*",
@@ -215,8 +238,8 @@ def build_close_games(current_games: DataFrame, margin: int = CLOSE_MARGIN) -> D
     return agg.withColumn("close_game_win_pct", safe_rate("close_game_wins", "close_games"))
 
 
-def build_situational(valid: DataFrame, close_games: DataFrame) -> DataFrame:
-    counts = _offense_counts(valid).select(
+def build_situational(measured: DataFrame, close_games: DataFrame) -> DataFrame:
+    counts = _offense_counts(measured).select(
         "season", "team", "third_down_attempts", "third_down_conversions", "penalties", "penalty_yards"
     )
     j = counts.join(close_games, ["season", "team"], "left")
@@ -228,21 +251,19 @@ def build_situational(valid: DataFrame, close_games: DataFrame) -> DataFrame:
     )
 
 
-def build_primary_passer(valid: DataFrame) -> DataFrame:
+def build_primary_passer(measured: DataFrame) -> DataFrame:
     """The passer with most dropbacks per season and offense, with their rates.
 
     Every passer is aggregated once; the top one per team-season is picked on
     that small table, so plays are never joined back.
     """
-    dropbacks = valid.filter(
-        ((F.col("play_type") == "pass") | is_one("sack")) & F.col("passer_player_id").isNotNull()
-    )
-    per = dropbacks.groupBy("season", F.col("posteam").alias("team"), F.col("passer_player_id").alias("primary_qb_id")).agg(
-        F.count(F.lit(1)).alias("qb_dropbacks"),
-        F.sum("epa").alias("qb_epa"),
-        F.sum(_zero("interception") + _zero("fumble_lost")).cast("bigint").alias("qb_turnovers"),
-        F.sum(_zero("sack")).cast("bigint").alias("sacks_taken"),
-        F.count_if(is_one("sack") | is_one("qb_hit")).alias("pressures_faced"),
+    passers = measured.filter((F.col("dropbacks") > 0) & F.col("passer_player_id").isNotNull())
+    per = passers.groupBy("season", F.col("posteam").alias("team"), F.col("passer_player_id").alias("primary_qb_id")).agg(
+        F.sum("dropbacks").alias("qb_dropbacks"),
+        F.sum("dropback_epa").alias("qb_epa"),
+        F.sum("dropback_turnovers").alias("qb_turnovers"),
+        F.sum("dropback_sacks").alias("sacks_taken"),
+        F.sum("dropback_pressures").alias("pressures_faced"),
     )
     top = per.withColumn(
         "_rn", row_number_desc(F.col("qb_dropbacks"), [F.col("primary_qb_id").asc()], ["season", "team"])
@@ -259,23 +280,29 @@ def build_primary_passer(valid: DataFrame) -> DataFrame:
 PANEL_COLUMNS = ["season", "team", "offensive_plays", "defensive_plays", "games_played", "qb_dropbacks", *RATES]
 
 
-def build_team_season_panel(plays: DataFrame, games: DataFrame) -> DataFrame:
+def join_team_rates(measured: DataFrame, close_games: DataFrame) -> DataFrame:
     """Offense inner-joined to defense, then situational and passer parts left-joined."""
-    valid = build_valid_plays(plays)
-    close = build_close_games(build_current_games(games))
-    off = build_team_offense(valid)
-    de = build_team_defense(valid)
-    sit = build_situational(valid, close)
-    qb = build_primary_passer(valid)
     keys = ["season", "team"]
     panel = (
-        off.join(de, keys, "inner")
-        .join(sit.drop("penalties", "penalty_yards"), keys, "left")
-        .join(qb, keys, "left")
+        build_team_offense(measured).join(build_team_defense(measured), keys, "inner")
+        .join(build_situational(measured, close_games).drop("penalties", "penalty_yards"), keys, "left")
+        .join(build_primary_passer(measured), keys, "left")
     )
     return panel.select(*PANEL_COLUMNS)
 
 
+def build_team_season_panel(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """The team rates of every season, from one reduction of the plays.
+
+    The plays' sums by drive and passer are written once; what follows reads that
+    small table, so the log is deduplicated and aggregated once however many rates
+    use it.
+    """
+    counts = build_play_counts(measure_plays(build_valid_plays(plays)))
+    stored = write_parquet(counts, fresh_path(plays.sparkSession, "play_counts"))
+    return join_team_rates(stored, build_close_games(build_current_games(games)))
+
+
 # ---------------------------------------------------------------- index
 
 
@@ -475,11 +502,11 @@ def plays_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_offense_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return build_team_offense(build_valid_plays(read_table(spark, folder, "plays")))
+    return build_team_offense(measure_plays(build_valid_plays(read_table(spark, folder, "plays"))))
 
 
 def team_defense_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return build_team_defense(build_valid_plays(read_table(spark, folder, "plays")))
+    return build_team_defense(measure_plays(build_valid_plays(read_table(spark, folder, "plays"))))
 
 
 def team_close_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,11 +515,11 @@ def team_close_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_situational_rates(spark: SparkSession, folder: str) -> DataFrame:
     plays, games = _inputs(spark, folder)
-    return build_situational(build_valid_plays(plays), build_close_games(build_current_games(games)))
+    return build_situational(measure_plays(build_valid_plays(plays)), build_close_games(build_current_games(games)))
 
 
 def primary_passer_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return build_primary_passer(build_valid_plays(read_table(spark, folder, "plays")))
+    return build_primary_passer(measure_plays(build_valid_plays(read_table(spark, folder, "plays"))))
 
 
 def team_season_panel(spark: SparkSession, folder: str) -> DataFrame:

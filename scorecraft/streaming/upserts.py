@@ -86,9 +86,9 @@ PANEL_STREAM_COLUMNS = ["season", "team", "offensive_plays", "defensive_plays",
 
 
 def panel_schema(spark: SparkSession) -> T.StructType:
-    empty_plays = spark.createDataFrame([], SCHEMAS["plays"])
-    empty_games = spark.createDataFrame([], SCHEMAS["games"])
-    return football.build_team_season_panel(empty_plays, empty_games).schema
+    plays = spark.createDataFrame([], SCHEMAS["plays"])
+    games = spark.createDataFrame([], SCHEMAS["games"])
+    return football.join_team_rates(football.measure_plays(plays), football.build_close_games(games)).schema
 
 
 def rebuild_panel_seasons(

@@ -39,3 +39,9 @@ CASES = [
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, small_dir, duck, job, reference):
     assert_same_rows(job(spark, small_dir), reference, duck)
+
+
+def test_panel_reads_the_play_log_once(spark, tiny_dir):
+    plays, games = football._inputs(spark, tiny_dir)
+    files = football.build_team_season_panel(plays, games).inputFiles()
+    assert not any("plays.parquet" in f for f in files) and any("play_counts" in f for f in files)
