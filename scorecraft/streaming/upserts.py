@@ -11,8 +11,8 @@
   snapshot table (a stateless append with an exactly-once file sink).
 
 Progress lives in the checkpoint folder; every merge is keyed by the batch id
-(see ``SnapshotTable``), so stopping and restarting at any point neither skips
-nor repeats input.
+(see ``CurrentTable`` and ``SnapshotTable``), so stopping and restarting at any
+point neither skips nor repeats input.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecraft.operators.checks import check_unique_key
-from scorecraft.operators.relational import latest_per_key
 from scorecraft.plans import football
 from scorecraft.plans.audience import build_daily_snapshots
 from scorecraft.sources.tables import SCHEMAS
+from scorecraft.streaming.current import CurrentTable
 from scorecraft.streaming.snapshots import SnapshotTable
 
 
@@ -62,7 +62,7 @@ def upsert_stream(
     columns: Sequence[str],
     target_root: str,
     checkpoint: str,
-) -> SnapshotTable:
+) -> CurrentTable:
     """Merge every micro-batch of ``stream`` into the current table by ``key``.
 
     A row replaces the stored one only when its ``order`` value is later; an
@@ -70,12 +70,14 @@ def upsert_stream(
     available now is processed.
     """
     cols = list(columns)
-    table = SnapshotTable(spark, target_root, _subschema(stream.schema, cols))
+    table = CurrentTable(spark, target_root, f"{checkpoint}-pending", _subschema(stream.schema, cols), key, order)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        both = prev.unionByName(batch.select(*cols))
-        table.commit(latest_per_key(both, [key], order, cols), batch_id)
+        batch = batch.persist()
+        try:
+            table.merge(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(stream.select(*cols).writeStream.foreachBatch(merge), checkpoint)
     return table
@@ -126,34 +128,35 @@ def panel_stream(
     Both streams feed one query, so their batches are merged in one order.
     Each batch folds its plays and games into the current tables (later
     versions replace earlier ones, repeats add nothing) and rebuilds only the
-    seasons present in the batch.
+    seasons of its rows and of the versions they replace.
     """
-    plays_cols = football.PLAY_COLUMNS
-    games_cols = football.GAME_COLUMNS
-    plays_tbl = SnapshotTable(spark, f"{root}/plays_current", SCHEMAS["plays"])
-    games_tbl = SnapshotTable(spark, f"{root}/games_current", SCHEMAS["games"])
+    pending = f"{checkpoint}-pending"
+    tables = {
+        "plays": CurrentTable(spark, f"{root}/plays_current", f"{pending}/plays", SCHEMAS["plays"], "play_id",
+                              "loaded_at", cluster_by=("season",)),
+        "games": CurrentTable(spark, f"{root}/games_current", f"{pending}/games", SCHEMAS["games"], "game_id",
+                              "updated_at", cluster_by=("season",)),
+    }
     panel_tbl = SnapshotTable(spark, f"{root}/panel", panel_schema(spark))
-    both = plays_stream.select(*plays_cols).withColumn("_src", F.lit("plays")).unionByName(
-        games_stream.select(*games_cols).withColumn("_src", F.lit("games")), allowMissingColumns=True
+    both = plays_stream.select(*football.PLAY_COLUMNS).withColumn("_src", F.lit("plays")).unionByName(
+        games_stream.select(*football.GAME_COLUMNS).withColumn("_src", F.lit("games")), allowMissingColumns=True
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            seasons = [r["season"] for r in batch.select("season").distinct().collect() if r["season"] is not None]
-            new_plays = batch.filter(F.col("_src") == "plays").select(*plays_cols)
-            new_games = batch.filter(F.col("_src") == "games").select(*games_cols)
-            plays_tbl.commit(
-                latest_per_key(plays_tbl.read(before=batch_id).unionByName(new_plays), ["play_id"], "loaded_at",
-                               plays_cols), batch_id)
-            games_tbl.commit(
-                latest_per_key(games_tbl.read(before=batch_id).unionByName(new_games), ["game_id"], "updated_at",
-                               games_cols), batch_id)
-            if seasons:
-                rebuild_panel_seasons(panel_tbl, plays_tbl.read(before=batch_id + 1),
-                                      games_tbl.read(before=batch_id + 1), seasons, batch_id)
-            else:
-                panel_tbl.commit(panel_tbl.read(before=batch_id), batch_id)
+            new = {name: batch.filter(F.col("_src") == name).select(*t.schema.fieldNames()) for name, t in tables.items()}
+            # Noted before any row is replaced: if this run dies, the repeated batch no longer sees the old versions.
+            noted = f"{pending}/seasons/{batch_id}"
+            touched = batch.select("season")
+            for name, table in tables.items():
+                touched = touched.unionByName(table.stored_versions(new[name]).select("season"))
+            touched.distinct().coalesce(1).write.mode("append").parquet(noted)
+            seasons = [r["season"] for r in spark.read.schema("season int").parquet(noted).distinct().collect()]
+            for name, table in tables.items():
+                table.merge(new[name], batch_id)
+            rebuild_panel_seasons(panel_tbl, tables["plays"].read(), tables["games"].read(),
+                                  [s for s in seasons if s is not None], batch_id)
         finally:
             batch.unpersist()
 

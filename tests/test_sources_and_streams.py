@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from scorecraft.plans import audience, football, playoffs
 from scorecraft.sources.csv import read_csv_folder, read_windows1252_csv
 from scorecraft.sources.tables import SCHEMAS, read_table
+from scorecraft.streaming.current import CurrentTable
 from scorecraft.streaming.upserts import panel_stream, read_log_stream, upsert_stream
 from tests.conftest import data_dir
 
@@ -168,6 +169,61 @@ def test_play_upsert_survives_restart(spark):
     assert _rows(table.read()) == _rows(want.select(*cols))
 
 
+def _current_table(spark, root):
+    schema = T.StructType.fromDDL("id long, season int, v string, t int")
+    return CurrentTable(spark, f"{root}/current", f"{root}/pending", schema, "id", "t", parts=8)
+
+
+def _files(root):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/current/key_part=*/*.parquet")}
+
+
+def test_a_batch_of_one_row_rewrites_one_partition(spark):
+    root = _tmp()
+    table = _current_table(spark, root)
+    assert table.read().count() == 0
+    rows = spark.createDataFrame([(i, 2000, "old", 1) for i in range(200)], table.schema)
+    table.merge(rows, 0)
+    before = _files(root)
+    table.merge(spark.createDataFrame([(7, 2001, "new", 2), (7, 2001, "late", 0)], table.schema), 1)
+    changed = {os.path.dirname(f) for f in before.keys() ^ _files(root).keys()}
+    assert len({os.path.dirname(f) for f in before}) == 8 and len(changed) == 1
+    assert _rows(table.read()) == sorted((i, 2001, "new", 2) if i == 7 else (i, 2000, "old", 1) for i in range(200))
+    table.merge(rows.limit(0), 2)
+    assert table.read().count() == 200 and not glob.glob(f"{root}/pending/*/*")
+
+
+def test_a_repeated_batch_restores_partitions_lost_half_way(spark):
+    root = _tmp()
+    table = _current_table(spark, root)
+    table.merge(spark.createDataFrame([(i, 2000, "old", 1) for i in range(100)], table.schema), 0)
+    batch = spark.createDataFrame([(i, 2001, "new", 2) for i in range(90, 110)], table.schema)
+    table.prepare(batch, 1)
+    for lost in glob.glob(f"{root}/current/key_part=*")[:3]:  # the run died while partitions were replaced
+        shutil.rmtree(lost)
+    assert table.read().count() < 100
+    for _ in range(2):
+        table.merge(batch, 1)
+        assert _rows(table.read()) == [(i, 2000, "old", 1) for i in range(90)] + [(i, 2001, "new", 2) for i in range(90, 110)]
+
+
+def test_panel_stream_rebuilds_the_season_a_play_left(spark):
+    plays = read_table(spark, data_dir("sf0.001"), "plays")
+    games = read_table(spark, data_dir("sf0.001"), "games")
+    first = football.build_current_plays(football.build_current_plays(plays).filter(football.valid_play_rule())).cache()
+    season = first.agg(F.min("season")).first()[0]
+    moved = first.filter(F.col("season") == season).withColumns(
+        {"season": F.lit(season + 50), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 1 DAY")})
+    landing, games_landing, root = _tmp(), _tmp(), _tmp()
+    games.coalesce(1).write.mode("append").parquet(games_landing)
+    for rows in (first, moved):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        panel = panel_stream(spark, read_log_stream(spark, landing, "plays"), read_log_stream(spark, games_landing, "games"),
+                             f"{root}/tables", f"{root}/ck")
+    seasons = {r["season"] for r in panel.read().collect()}
+    assert season not in seasons and season + 50 in seasons
+
+
 def test_panel_stream_survives_restart_and_equals_batch(spark):
     folder = _odd_or_tiny()
     plays = read_table(spark, folder, "plays")
