@@ -1,11 +1,11 @@
 """Statistical transforms over whole tables or groups.
 
-Exact quantiles never hold a whole group in one buffer: a first pass builds a
-mergeable quantile sketch per group, a second pass counts the values below a
-bracket around each wanted rank and sorts only the distinct values inside it,
-each with its number of rows.  The sketch's rank guarantee decides the bracket
-width, so the answer is exact (type 7 interpolation) while memory per group is a
-small fraction of it, also where most rows share one value.
+Exact quantiles hold no group in memory: a first pass builds a mergeable quantile
+sketch per group, a second pass counts the rows below a bracket around each
+wanted rank and those of every distinct value inside it, and a running count over
+the sorted values finds the rank.  The sketch's rank guarantee decides the bracket
+width, so the answer is exact (type 7 interpolation) while less than a thousandth
+of a large group is sorted, in a sort that may spill.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.functions.expressions import normal_density
@@ -68,52 +68,42 @@ def exact_quantiles(
             lo_expr = F.when(ok, F.col("_q")[pos[lo]]).otherwise(lo_expr)
             hi_expr = F.when(ok, F.col("_q")[pos[hi]]).otherwise(hi_expr)
         bounds += [lo_expr.alias(f"_lo_{name}"), hi_expr.alias(f"_hi_{name}")]
-    brackets = sketch.select(*by, "_n", *bounds)
-
+    brackets = sketch.select(*[F.col(c).alias(f"_of_{c}") for c in by], "_n", *bounds)
     x = F.col("_x")
-
-    def inside(value: Column, name: str) -> Column:
-        return value.between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"))
-
-    # Rows outside every bracket fall into one null value, which map-side counts reduce to a row for each task.
-    wanted = reduce(Column.__or__, (inside(x, name) for name in probs))
-    counted = (
-        attach(base, brackets, by).groupBy(*by, F.when(wanted, x).alias("_value"))
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.first("_n").alias("_n"),
-            *[F.count_if(x < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in probs],
-            *[F.first(f"_{end}_{name}").alias(f"_{end}_{name}") for name in probs for end in ("lo", "hi")],
-        )
-    )
-    entry = F.struct("_value", "_rows")
-    picked = counted.groupBy(*by).agg(
+    if by:
+        beside = base.join(brackets, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by])
+    else:
+        beside = attach(base, brackets)
+
+    # Every row inside a bracket counts under its own value.  The others only count as rows below the next bracket,
+    # so they become one entry for each bracket, just before its lowest value.
+    inside = reduce(Column.__or__, (x.between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}")) for name in probs))
+    next_up = F.array_min(F.array(*[F.when(F.col(f"_lo_{name}") > x, F.col(f"_lo_{name}")) for name in probs]))
+    entries = beside.groupBy(*by, F.when(inside, x).otherwise(next_up).alias("_value"), inside.alias("_own")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("_n").alias("_n")
+    ).filter(F.col("_value").isNotNull())  # null: above all brackets
+    # The running count streams through a sort that may spill, so no group is held in memory.
+    earlier = Window.partitionBy(*by).orderBy("_value", "_own").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = entries.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+
+    def value_at(rank: Column) -> Column:
+        """The value of a rank counted from 0."""
+        held = F.col("_own") & (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
+        return F.max(F.when(held, F.col("_value")))
+
+    place = {name: (F.col("_n") - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
+    found = ranked.groupBy(*by).agg(
         F.first("_n").alias("_n"),
-        *[F.sum(f"_below_{name}").alias(f"_below_{name}") for name in probs],
-        *[F.sort_array(F.collect_list(F.when(inside(F.col("_value"), name), entry))).alias(f"_cand_{name}") for name in probs],
+        *[value_at(F.floor(h)).alias(f"_low_{name}") for name, h in place.items()],
+        *[value_at(F.least(F.floor(h) + 1, F.col("_n") - 1)).alias(f"_high_{name}") for name, h in place.items()],
     )
-
-    def value_at(rank: Column, name: str) -> Column:
-        """The value of a rank counted from 0: the last candidate with no more than ``rank`` rows before it."""
-        start = F.struct(F.col(f"_below_{name}").alias("before"), F.lit(None).cast("double").alias("value"))
-        return F.aggregate(
-            F.col(f"_cand_{name}"), start,
-            lambda seen, own: F.when(
-                seen["before"] <= rank,
-                F.struct((seen["before"] + own["_rows"]).alias("before"), own["_value"].alias("value")),
-            ).otherwise(seen),
-        )["value"]
-
-    out = []
-    for name, p in probs.items():
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        j = F.floor(h)
-        low, high = value_at(j, name), value_at(F.least(j + 1, F.col("_n") - 1), name)
-        out.append((low + (h - j) * (high - low)).alias(name))
     cols = [*by]
     if count_col:
         cols.append(F.col("_n").alias(count_col))
-    return picked.select(*cols, *out)
+    return found.select(*cols, *[
+        (F.col(f"_low_{name}") + (h - F.floor(h)) * (F.col(f"_high_{name}") - F.col(f"_low_{name}"))).alias(name)
+        for name, h in place.items()
+    ])
 
 
 def approx_quantiles(

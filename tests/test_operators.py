@@ -53,6 +53,16 @@ def test_exact_quantiles_match_type7(spark, sizes):
             assert math.isclose(got[gi][name], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_exact_quantiles_with_a_null_group_and_a_value_that_fills_most_of_it(spark):
+    rng = np.random.default_rng(3)
+    groups = {None: [5.0] * 4000 + rng.normal(5, 1, 1000).tolist(), "a": rng.exponential(size=5000).tolist(), "b": [2.5]}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, x double").repartition(7)
+    got = {r["g"]: r for r in exact_quantiles(df, "x", {"low": 0.05, "mid": 0.5, "top": 1.0}, ["g"], accuracy=200).collect()}
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        assert np.allclose([got[g][c] for c in ("low", "mid", "top")], np.quantile(vs, [0.05, 0.5, 1.0]), rtol=1e-12)
+
+
 def test_median_abs_deviation_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,)], "x double")
     r = median_abs_deviation(df, "x").first()
