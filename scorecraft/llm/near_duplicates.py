@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +19,6 @@ from scorecraft.session import work_dir
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_SIZE = 6  # at a similarity of 0.8, all 30 bands of 6 differ once in 9,000 pairs
-FINE_BANDS = 130
-FINE_BAND_SIZE = 12  # all 130 differ once in 10,000 pairs of similarity 0.8, and one agrees once in 110 of 0.45
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -125,19 +123,44 @@ def _text_key() -> Column:
     return F.coalesce(F.md5(F.col("text").cast("binary")), F.concat(F.lit("null "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def fine_band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Keys of longer and more bands, from shingle sets and with other random arrivals."""
-    for sets in batches:
-        parts = []
-        for start in range(0, len(sets), 500):
-            part = sets[start : start + 500]
-            size = pc.list_value_length(part).to_numpy(zero_copy_only=False)
-            value = mix(part.flatten().to_numpy().view(np.uint64) + _ODD[21])
-            document = np.repeat(np.arange(len(part)), size)
-            signature = weighted_minhash(document, value, np.ones(len(value)), len(part), FINE_BANDS * FINE_BAND_SIZE)
-            parts.append(_lists(np.repeat(np.arange(len(part)), FINE_BANDS), _banded(signature, FINE_BANDS).ravel(), len(part)))
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+SIZE_STEP = 1.02  # texts whose sets differ by less in size are in one size class
+
+
+def _rare_keys(sets: DataFrame, similarity: float) -> DataFrame:
+    """(key, node, small): buckets in which every pair of the sets' texts with that similarity meets.
+
+    Order each set from its rarest shingle on.  Two sets that share k shingles share
+    one of the first |x| - k + 1 of either.  A pair x, y with |x| <= |y| needs
+    k = s / (1 + s) (|x| + |y|), so x is filed by few shingles (``small``), and y is
+    looked up by as many as the size class of its partner asks for.  Shingles that
+    only one set has lead the order and need no bucket: texts that are alike in a
+    common passage only, or are edited copies of one text just below the limit,
+    hardly ever meet.
+    """
+    share = similarity / (1 + similarity)
+    tokens = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    in_text = Window.partitionBy("node")
+    placed = tokens.join(common, "shingle").select(
+        "node", "size", "shingle",
+        (F.col("size") - F.count(F.lit(1)).over(in_text) + F.row_number().over(in_text.orderBy("n", "shingle"))).alias("place"),
+    )
+
+    def reach(partner: Column) -> Column:
+        """How many of the rarest shingles must be looked at for partners of at least this size."""
+        return F.col("size") - F.ceil(share * (F.col("size") + partner) - 1e-6) + 1
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP) + 1e-9)
+
+    least = similarity * F.col("size")
+    near = placed.where(F.col("place") <= reach(least))
+    own = size_class(F.col("size"))
+    small = near.where(F.col("place") <= reach(F.col("size"))).select("shingle", own.alias("c"), "node", F.lit(True).alias("small"))
+    others = near.select("*", F.explode(F.sequence(size_class(least), own)).alias("c"))
+    others = others.where(F.col("place") <= reach(F.greatest(least, F.pow(F.lit(SIZE_STEP), "c") - 1e-6)))
+    both = small.unionByName(others.select("shingle", "c", "node", F.lit(False).alias("small")))
+    return both.groupBy(F.xxhash64("shingle", "c").alias("key"), "node").agg(F.max("small").alias("small"))
 
 
 def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
@@ -149,24 +172,27 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     is done.  A group of copies is done after its first pivot, however large it is.
 
     What is left after the first round are mostly unlike texts that share a common
-    passage.  They get new buckets, by bands that unlike texts rarely agree in.
-    From there on pivots grow fourfold each round, and in the end every pair of a
-    bucket is in one class or was compared.
+    passage, or copies edited too much.  They get new buckets by their rare
+    shingles, in which such texts hardly meet but all linked ones do.  From there on
+    pivots grow eightfold each round, and in the end every pair that a bucket has to
+    settle is in one class or was compared.
     """
-    roots, refused, pivots, fine = None, None, 1, False
+    roots, refused, pivots, rare = None, None, 1, False
+    buckets = buckets.withColumn("small", F.lit(True))
     while True:
         placed = buckets if roots is None else buckets.join(roots, "node", "left")
         placed = placed.withColumn("class", F.coalesce(F.col("root"), F.col("node")) if roots is not None else F.col("node"))
-        mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        placed = placed.join(mixed.select("key"), "key", "left_semi").select("key", "node", "class").checkpoint()
+        mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("small").alias("open"))
+        placed = placed.join(mixed.where("open and low < high").select("key"), "key", "left_semi")
+        placed = placed.select("key", "node", "small", "class").checkpoint()
         if placed.isEmpty():
             return roots
-        if pivots > 1 and not fine:
+        if pivots > 1 and not rare:
             left = sets.join(placed.select("node").distinct(), "node", "left_semi")
-            buckets, fine = left.select("node", F.explode(fine_band_keys("shingles")).alias("key")).checkpoint(), True
+            buckets, rare = _rare_keys(left, similarity).checkpoint(), True
             continue
         part = F.pmod(F.xxhash64("node"), F.lit(pivots))
-        chosen = placed.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "class")).alias("p"))
+        chosen = placed.where("small").groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "class")).alias("p"))
         chosen = chosen.select("key", F.col("p.node").alias("pivot"), F.col("p.class").alias("pivot_class"))
         pairs = placed.join(chosen, "key").where("class <> pivot_class").select(
             F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
@@ -185,10 +211,10 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         if not linked.isEmpty():
             known = linked if roots is None else linked.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
             roots = connected_components(known)
-        buckets = placed.select("key", "node").join(
+        buckets = placed.select("key", "node", "small").join(
             chosen.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
         ).checkpoint()
-        pivots *= 4
+        pivots *= 8 if rare else 4
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

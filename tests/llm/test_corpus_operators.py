@@ -103,6 +103,53 @@ def test_near_duplicates_that_repeat_a_block(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(120)}
 
 
+def _brute_force_classes(texts, similarity=0.8):
+    """Each text's smallest linked partner, directly or over others, by comparing all pairs."""
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(sets)):
+        for j in range(i):
+            shared = len(sets[i] & sets[j])
+            if shared >= similarity * (len(sets[i]) + len(sets[j]) - shared):
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    return {i: root(i) for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("edits", [2, 4, 7])
+def test_near_duplicates_of_one_edited_text_match_all_pairs(spark, edits):
+    # Copies of one text, edited so much that most are just alike or just not, with passages added and cut.
+    draw, base = random.Random(edits), _prose(77, 160).split()
+    texts = []
+    for i in range(250):
+        words = list(base)
+        for _ in range(draw.randint(0, edits)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(400)}"
+        cut = draw.choice([0, 0, 5, 12])
+        texts.append(" ".join([*words[cut:], *_prose(5000 + i % 7, draw.choice([0, 0, 6, 15])).split()]))
+    rows = near_duplicates.near_duplicate_classes(_documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == _brute_force_classes(texts)
+
+
+def test_rare_shingle_buckets_hold_every_linked_pair(spark):
+    draw, base = random.Random(8), list(range(150))
+    sets = [{x if draw.random() < 0.93 else draw.randrange(150, 900) for x in base[: draw.randint(110, 150)]} for _ in range(200)]
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node long, shingles array<long>")
+    keys = {}
+    for r in near_duplicates._rare_keys(table, 0.8).collect():
+        keys.setdefault(r["node"], {})[r["key"]] = r["small"]
+    linked = [(i, j) for i in range(200) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(linked) > 100
+    for i, j in linked:
+        assert any(keys[i][k] or keys[j][k] for k in keys[i].keys() & keys[j].keys())
+
+
 def test_quality_statistics_and_outliers(spark):
     plain = [_prose(i, 120) for i in range(300)]
     junk = [" ".join(w + "###$$" for w in _prose(1000 + i, 120).split()) for i in range(5)]
