@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorecraft.llm.components import connected_components
+from scorecraft.llm.components import connected_components, gather_small
 from scorecraft.llm.tables import read_documents
 from scorecraft.llm.text_arrays import mix, slices, utf8, word_hashes
 from scorecraft.session import work_dir
@@ -184,12 +184,12 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         placed = placed.withColumn("class", F.coalesce(F.col("root"), F.col("node")) if roots is not None else F.col("node"))
         mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("small").alias("open"))
         placed = placed.join(mixed.where("open and low < high").select("key"), "key", "left_semi")
-        placed = placed.select("key", "node", "small", "class").checkpoint()
+        placed = gather_small(placed.select("key", "node", "small", "class").checkpoint())
         if placed.isEmpty():
             return roots
         if pivots > 1 and not rare:
             left = sets.join(placed.select("node").distinct(), "node", "left_semi")
-            buckets, rare = _rare_keys(left, similarity).checkpoint(), True
+            buckets, rare = gather_small(_rare_keys(left, similarity).checkpoint()), True
             continue
         part = F.pmod(F.xxhash64("node"), F.lit(pivots))
         chosen = placed.where("small").groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "class")).alias("p"))
@@ -199,21 +199,23 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         ).distinct()
         if refused is not None:
             pairs = pairs.join(refused, ["a", "b"], "left_anti")
+        pairs = gather_small(pairs.checkpoint())
         shared = F.size(F.array_intersect("set_a", "set_b"))
         compared = (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", (shared >= similarity * (F.size("set_a") + F.size("set_b") - shared)).alias("linked"))
-            .checkpoint()
         )
+        compared = gather_small(compared.checkpoint())
         linked, failed = compared.where("linked").select("a", "b"), compared.where("not linked").select("a", "b")
-        refused = failed if refused is None else refused.unionByName(failed)
+        refused = failed if refused is None else gather_small(refused.unionByName(failed).checkpoint())
         if not linked.isEmpty():
             known = linked if roots is None else linked.unionByName(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
             roots = connected_components(known)
         buckets = placed.select("key", "node", "small").join(
             chosen.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
-        ).checkpoint()
+        )
+        buckets = gather_small(buckets.checkpoint())
         pivots *= 8 if rare else 4
 
 
