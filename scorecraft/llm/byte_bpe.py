@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +25,16 @@ from scorecraft.llm.text_arrays import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # An encoder forgets its finished words when it holds so many; this bounds memory and changes no result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 900_000
+
+DECODED_TOKENS = 200_000
 
 _BLOCK_BITS = 8  # a block of the merge queue's bitmap covers 256 ranks
 _IN_BLOCK = (1 << _BLOCK_BITS) - 1
 
 
 class Encoder(dict):
-    """Token ids by word: a word is merged when first asked for and remembered."""
+    """Token ids by word, as the bytes of 4-byte numbers: a word is merged when first asked for and remembered."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -39,14 +42,14 @@ class Encoder(dict):
         self.blocks = [0] * ((max(ranks.values(), default=0) >> _BLOCK_BITS) + 1)
         self.split = regex.compile(SPLIT_PATTERN)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         piece = word.encode()
         whole = self.ranks.get(piece)
-        ids = self.merge(piece) if whole is None else (whole,)
+        ids = array("i", self.merge(piece) if whole is None else (whole,)).tobytes()
         self[word] = ids
         return ids
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and leftmost first; tokens form a linked list over their first bytes.
 
         ``waiting`` holds, for each merge rank, a heap of positions.  Two levels of
@@ -109,10 +112,10 @@ class Encoder(dict):
         while at < size:
             ids.append(self.ranks[piece[at : after[at]]])
             at = after[at]
-        return tuple(ids)
+        return ids
 
-    def encode(self, text: str | None) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, self.split.findall(text or "")))
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, self.split.findall(text or "")))
 
 
 class SharedRanks(NamedTuple):
@@ -144,12 +147,12 @@ def _id_lists(texts: pa.Array, encoder: Encoder) -> pa.Array:
     for start, stop in slices(texts):
         flat, ends = [], [0]
         for text in texts[start:stop].to_pylist():
-            ids = np.fromiter(encoder.encode(text), np.int32)
-            flat.append(ids)
-            ends.append(ends[-1] + len(ids))
+            flat.append(encoder.encode(text))
+            ends.append(ends[-1] + len(flat[-1]) // 4)
             if len(encoder) > REMEMBERED_WORDS:
                 encoder.clear()
-        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat))))
+        ids = np.frombuffer(b"".join(flat), np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
@@ -180,14 +183,22 @@ def decode(ids: Column, ranks: SharedRanks) -> Column:
         first = np.cumsum(size) - size
         blob = np.frombuffer(b"".join(token for _, token in by_id), np.uint8)
         for batch in batches:
-            out = []
-            for row in range(len(batch)):
-                tokens = batch[row].values
-                own = np.zeros(0, np.int64) if tokens is None else tokens.to_numpy(zero_copy_only=False)
+            parts = []
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(batch):  # rows of some hundred thousand tokens at once
+                done = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + DECODED_TOKENS, "right")))
+                own = batch[start:stop].flatten().to_numpy(zero_copy_only=False)
                 lengths = size[own]
-                skipped = np.cumsum(lengths) - lengths
-                out.append(blob[np.repeat(first[own] - skipped, lengths) + np.arange(lengths.sum())].tobytes())
-            yield pa.array(out, pa.binary())
+                after = np.concatenate([[0], np.cumsum(lengths)])
+                data = blob[np.repeat(first[own] - after[:-1], lengths) + np.arange(after[-1])]
+                offsets = after[np.concatenate([[0], ends[start:stop] - done])]
+                parts.append(pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), stop - start, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+                ).cast(pa.binary()))
+                start = stop
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return texts(ids)
 
