@@ -24,7 +24,8 @@ from scorecraft.llm.text_arrays import slices
 # The split pattern the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# An encoder forgets its finished words when it holds so many; this bounds memory and changes no result.
+# An encoder holds so many finished words at most and forgets those not seen for longest; this bounds memory and
+# changes no result.
 REMEMBERED_WORDS = 900_000
 
 DECODED_TOKENS = 200_000
@@ -38,17 +39,26 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.ranks = ranks
         self.blocks = [0] * ((max(ranks.values(), default=0) >> _BLOCK_BITS) + 1)
         self.split = regex.compile(SPLIT_PATTERN)
 
     def __missing__(self, word: str) -> bytes:
-        piece = word.encode()
-        whole = self.ranks.get(piece)
-        ids = array("i", self.merge(piece) if whole is None else (whole,)).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            piece = word.encode()
+            whole = self.ranks.get(piece)
+            ids = array("i", self.merge(piece) if whole is None else (whole,)).tobytes()
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Once half of the words that may be held are new, drop those that were not asked for since the last time."""
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank first and leftmost first; tokens form a linked list over their first bytes.
 
@@ -59,21 +69,22 @@ class Encoder(dict):
         calls to it would take most of the time.
         """
         size, rank_of, blocks = len(piece), self.ranks.get, self.blocks
-        after = list(range(1, size + 1))
+        after = list(range(1, size + 2))
         before = list(range(-1, size))
-        pending = [-1] * (size + 1)  # rank of a token merged with the next one; a queue entry of another rank is stale
+        # Rank of each token merged with the next one; a queue entry of another rank is stale.
+        pending = [rank_of(piece[at : at + 2]) for at in range(size - 1)]
+        pending.append(None)
         waiting: dict[int, list[int]] = {}
         top = 0
-        for at in range(size - 1):
-            rank = rank_of(piece[at : at + 2])
-            if rank is not None:
-                pending[at] = rank
-                if rank in waiting:
-                    waiting[rank].append(at)  # ascending positions are a heap
-                else:
-                    waiting[rank] = [at]
-                    top |= 1 << (rank >> _BLOCK_BITS)
-                    blocks[rank >> _BLOCK_BITS] |= 1 << (rank & _IN_BLOCK)
+        for at, rank in enumerate(pending):
+            if rank is None:
+                continue
+            if rank in waiting:
+                waiting[rank].append(at)  # ascending positions are a heap
+            else:
+                waiting[rank] = [at]
+                top |= 1 << (rank >> _BLOCK_BITS)
+                blocks[rank >> _BLOCK_BITS] |= 1 << (rank & _IN_BLOCK)
         while top:
             block = (top & -top).bit_length() - 1
             bits = blocks[block]
@@ -91,17 +102,15 @@ class Encoder(dict):
                 continue
             gone = after[at]
             after[at] = end = after[gone]
-            pending[gone] = -1
-            before[end] = at
-            for left in (before[at], at):
-                if left < 0:
+            pending[gone] = pending[at] = None
+            if end < size:
+                before[end] = at
+            for left, stop in ((before[at], end), (at, after[end] if end < size else 0)):
+                if left < 0 or not stop:
                     continue
-                right = after[left]
-                joined = rank_of(piece[left : after[right]]) if right < size else None
+                joined = pending[left] = rank_of(piece[left:stop])
                 if joined is None:
-                    pending[left] = -1
                     continue
-                pending[left] = joined
                 if joined in waiting:
                     heappush(waiting[joined], left)
                 else:
@@ -149,8 +158,7 @@ def _id_lists(texts: pa.Array, encoder: Encoder) -> pa.Array:
         for text in texts[start:stop].to_pylist():
             flat.append(encoder.encode(text))
             ends.append(ends[-1] + len(flat[-1]) // 4)
-            if len(encoder) > REMEMBERED_WORDS:
-                encoder.clear()
+            encoder.forget()
         ids = np.frombuffer(b"".join(flat), np.int32)
         parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
