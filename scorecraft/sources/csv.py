@@ -120,7 +120,7 @@ def read_csv_folder(
         rows.groupBy("_file")
         .agg(F.min_by(F.struct("_pos", "_cells"), "_pos").alias("_h"))
         .select("_file", F.col("_h._pos").alias("_hpos"),
-                F.transform("_h._cells", name_of).alias("_names"))
+                F.transform("_h._cells", lambda c: name_of(c)).alias("_names"))
     )
     data = rows.join(headers, "_file").filter(F.col("_pos") != F.col("_hpos"))
     out = []
