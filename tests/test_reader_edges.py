@@ -9,6 +9,7 @@ from scorecraft.operators.checks import DataCheckError, check_populated, check_u
 from scorecraft.operators.models import fit_logistic
 from scorecraft.plans import football, prospects
 from scorecraft.sources.csv import read_csv, read_csv_folder, write_csv
+from scorecraft.sources.play_files import import_play_files
 from scorecraft.sources.tables import read_table
 from scorecraft.streaming import jobs
 
@@ -68,3 +69,19 @@ def test_cluster_profiles_cover_all_forwards(spark, tiny_dir):
     assert [r["cluster_rank"] for r in rows if r["is_elite"]] == [1]
     means = [r["mean_adj_ppg"] for r in sorted(rows, key=lambda r: r["cluster_rank"])]
     assert means == sorted(means, reverse=True)
+
+
+def test_play_files_replace_their_seasons_and_must_hold_the_needed_columns(spark, tiny_dir, tmp_path):
+    plays = read_table(spark, tiny_dir, "plays")
+    first, second = [r[0] for r in plays.select("season").distinct().orderBy("season").limit(2).collect()]
+    log = str(tmp_path / "log")
+    for season, name, gone in ((first, "a", "sack"), (second, "b", "drive")):
+        plays.filter(plays["season"] == season).drop(gone).write.parquet(str(tmp_path / name / "deep"))
+        got = import_play_files(spark, str(tmp_path / name), log)
+    own = got.filter(got["season"] == first)
+    assert own.filter("sack = 0").count() == own.count() == plays.filter(plays["season"] == first).count()
+    assert got.filter(got["season"] == second).filter("drive IS NOT NULL").count() == 0
+    assert all(f"season={first}" in f for f in own.inputFiles()) or "PartitionFilters: [isnotnull(season" in own._jdf.queryExecution().toString()
+    plays.drop("epa", "posteam").write.parquet(str(tmp_path / "bad"))
+    with pytest.raises(DataCheckError, match="lacks epa, posteam"):
+        import_play_files(spark, str(tmp_path / "bad"), log)
