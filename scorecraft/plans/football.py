@@ -387,6 +387,35 @@ def build_champion_best_pillars(profiles: DataFrame) -> DataFrame:
     )
 
 
+def build_champion_lookalikes(index: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every team-season with the champion of an earlier season whose four pillars lie closest, and the place that
+    closeness has in its season.
+
+    The champions, one or two for each season played, are put beside every row as
+    one list.  Distances that are equal in ten decimals go to the latest season,
+    then to the first team by name.  Without all four pillars or an earlier champion
+    the row has nulls.
+    """
+    pillars = [c for _, c in PILLAR_NAMES]
+    champions = profiles.dropna(subset=pillars).agg(F.collect_list(F.struct("season", "team", *pillars)).alias("champions"))
+
+    def compared(champion: Column) -> Column:
+        distance = F.sqrt(sum((F.pow(F.col(c) - champion[c], F.lit(2)) for c in pillars), F.lit(0.0)))
+        return F.struct(
+            F.round(distance, 10).alias("rounded"), (-champion["season"]).alias("age"), champion["team"].alias("team"),
+            distance.alias("distance"),
+        )
+
+    earlier = F.filter("champions", lambda c: c["season"] < F.col("season"))
+    nearest = F.array_min(F.filter(F.transform(earlier, compared), lambda c: c["distance"].isNotNull()))
+    found = attach(index.select("season", "team", *pillars), champions).select("season", "team", nearest.alias("near"))
+    return found.select(
+        "season", "team", (-F.col("near.age")).alias("champion_season"), F.col("near.team").alias("champion"),
+        F.col("near.distance").alias("distance"),
+        dense_rank_desc(-F.col("near.rounded"), ["season"]).alias("closeness_rank"),
+    )
+
+
 TREND_SCORES = ["sbwi", "offensive_score", "defensive_score", "situational_score", "qb_score"]
 
 
@@ -549,6 +578,14 @@ def _profiles(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return build_champion_profiles(index, champs), panel
 
 
+def champion_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The index is written once, as both the team-seasons and the champions come from it."""
+    plays, games = _inputs(spark, folder)
+    index = write_parquet(build_team_season_index(build_team_season_panel(plays, games)), fresh_path(spark, "team_index"))
+    champions = build_season_champions(build_current_games(games))
+    return build_champion_lookalikes(index, build_champion_profiles(index, champions))
+
+
 def champion_index_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return _profiles(spark, folder)[0]
 

@@ -341,3 +341,63 @@ ranked AS (
     FROM rated
 )
 SELECT *, lag(power_rank) OVER (PARTITION BY season, team ORDER BY week) - power_rank AS rank_change FROM ranked"""
+CHAMPION_LOOKALIKES_SQL = "WITH" + _INDEX + "," + _CHAMPIONS + """,
+compared AS (
+    SELECT i.season, i.team, p.season AS champion_season, p.team AS champion,
+           sqrt((i.offensive_score - p.offensive_score) ** 2 + (i.defensive_score - p.defensive_score) ** 2
+                + (i.situational_score - p.situational_score) ** 2 + (i.qb_score - p.qb_score) ** 2) AS distance
+    FROM ranked_index i JOIN profiles p ON p.season < i.season
+),
+nearest AS (
+    SELECT * FROM compared WHERE distance IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY season, team ORDER BY round(distance, 10), champion_season DESC, champion) = 1
+)
+SELECT i.season, i.team, n.champion_season, n.champion, n.distance,
+       CASE WHEN n.distance IS NOT NULL
+            THEN dense_rank() OVER (PARTITION BY i.season ORDER BY round(n.distance, 10) NULLS LAST) END AS closeness_rank
+FROM ranked_index i LEFT JOIN nearest n USING (season, team)"""
+_CHECKED_PLAYS = "WITH" + _CURRENT_PLAYS + "," + _CURRENT_GAMES + """,
+checked AS (
+    SELECT p.*, g.game_id IS NOT NULL AS has_game,
+           coalesce(p.posteam NOT IN (g.home_team, g.away_team), false)
+               OR coalesce(p.defteam NOT IN (g.home_team, g.away_team), false) AS other_team,
+           coalesce(p.season <> g.season, false) AS other_season
+    FROM current_plays p LEFT JOIN current_games g USING (game_id)
+)"""
+CONTRADICTING_PLAYS_SQL = _CHECKED_PLAYS + """
+SELECT * EXCLUDE (has_game, other_team, other_season) FROM checked WHERE NOT has_game OR other_team OR other_season"""
+RECONCILIATION_SQL = _CHECKED_PLAYS + """,
+counted AS (
+    SELECT game_id, count(*) AS plays, count(*) FILTER (WHERE other_team) AS other_team_plays,
+           count(*) FILTER (WHERE other_season) AS other_season_plays
+    FROM checked GROUP BY game_id
+)
+SELECT coalesce(g.game_id, c.game_id) AS game_id, g.season,
+       CASE WHEN g.game_id IS NULL THEN 'no game'
+            WHEN g.home_score IS NULL OR g.away_score IS NULL THEN if(c.plays > 0, 'no result', 'not played')
+            ELSE if(c.plays > 0, 'ok', 'no plays') END AS status,
+       coalesce(c.plays, 0) AS plays,
+       CASE WHEN g.game_id IS NOT NULL THEN coalesce(c.other_team_plays, 0) END AS other_team_plays,
+       CASE WHEN g.game_id IS NOT NULL THEN coalesce(c.other_season_plays, 0) END AS other_season_plays
+FROM counted c FULL JOIN current_games g ON c.game_id = g.game_id"""
+MATCHUP_ODDS_SQL = "WITH" + _CURRENT_GAMES + """,
+strength AS (
+    SELECT season, team, CASE WHEN sum(pf) + sum(pa) > 0 THEN sum(pf) ** 2 / (sum(pf) ** 2 + sum(pa) ** 2) END AS strength
+    FROM (
+        SELECT season, home_team AS team, home_score AS pf, away_score AS pa, game_type FROM current_games
+        UNION ALL SELECT season, away_team, away_score, home_score, game_type FROM current_games
+    ) WHERE game_type = 'REG' AND pf IS NOT NULL AND pa IS NOT NULL GROUP BY season, team
+),
+paired AS (
+    SELECT g.*, h.strength AS strength_home, a.strength AS strength_away,
+           CASE WHEN h.strength + a.strength > 0 THEN h.strength / (h.strength + a.strength) END AS p_home,
+           CASE WHEN home_score > away_score THEN home_team WHEN away_score > home_score THEN away_team END AS winner
+    FROM current_games g
+    LEFT JOIN strength h ON h.season = g.season AND h.team = g.home_team
+    LEFT JOIN strength a ON a.season = g.season AND a.team = g.away_team
+    WHERE game_type IN ('WC', 'DIV', 'CON', 'SB')
+)
+SELECT game_id, season, game_type, home_team, away_team, strength_home, strength_away, p_home, 1 - p_home AS p_away, winner,
+       CASE WHEN winner IS NOT NULL AND p_home IS NOT NULL AND strength_home <> strength_away
+            THEN winner = if(strength_home > strength_away, home_team, away_team) END AS favourite_won
+FROM paired"""

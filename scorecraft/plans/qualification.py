@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.functions.expressions import row_mean
 from scorecraft.operators.models import fit_logistic
+from scorecraft.operators.ranking import dense_rank_desc, percentile_rank
 from scorecraft.operators.reshape import to_long
 from scorecraft.operators.stats import box_summary, centred_histogram, correlation_matrix
 from scorecraft.sources.tables import TEAM_SEASON_METRICS, read_table
@@ -17,6 +19,13 @@ CORRELATED_METRICS = ["GFPG", "GAPG", "PP_PCT", "PK_PCT", "S_PCT", "SV_PCT", "PD
 BOX_METRICS = ["PTS_PCT", *CORRELATED_METRICS]
 MODEL_FEATURES = ["GFPG", "PDO", "SV_PCT"]
 FITTED_BIN_WIDTH = 0.05
+# Metrics of each pillar, and whether a high value speaks for the team.
+HOCKEY_PILLARS = {
+    "offense": {"GFPG": True, "XGF": True, "PP_PCT": True, "SCF_PCT": True},
+    "defense": {"XGA": False, "SCA": False, "HDA": False, "PK_PCT": True},
+    "goaltending": {"SV_PCT": True, "GAPG": False, "HDCO_PCT": False},
+    "grit": {"HDF_PCT": True, "OPIMPG": True, "PIMPG": True, "SH": True},  # the slot, penalties drawn and taken, short-handed goals
+}
 
 
 def playoff_label() -> F.Column:
@@ -45,6 +54,23 @@ def build_fitted_histogram(stats: DataFrame) -> DataFrame:
     return hist.select("playoff", "k", "bin_center", "count")
 
 
+def build_hockey_pillars(stats: DataFrame) -> DataFrame:
+    """Four pillar scores from 0 to 100 for every team-season, their mean as its balance, and the rank of that.
+
+    A score is the mean of the team's percentiles among the teams of its season, so
+    shortened seasons compare.  Missing metrics are passed over; a pillar without any
+    is null and doesn't count in the balance.
+    """
+    metrics = {c: up for pillar in HOCKEY_PILLARS.values() for c, up in pillar.items()}
+    seasons = stats.select("SEASON", "TEAM", *metrics).dropDuplicates(["SEASON", "TEAM"])
+    placed = seasons.select(F.col("SEASON").alias("season"), F.col("TEAM").alias("team"), *[
+        (percentile_rank(c, ["SEASON"]) if up else 1 - percentile_rank(c, ["SEASON"])).alias(c) for c, up in metrics.items()
+    ])
+    scored = placed.select("season", "team", *[(100 * row_mean(list(cols))).alias(name) for name, cols in HOCKEY_PILLARS.items()])
+    scored = scored.withColumn("balance", row_mean(list(HOCKEY_PILLARS)))
+    return scored.withColumn("balance_rank", dense_rank_desc(F.round("balance", 10), ["season"]))
+
+
 def _stats(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "team_seasons")
 
@@ -68,3 +94,7 @@ def qualification_fitted_histogram(spark: SparkSession, folder: str) -> DataFram
 
 def team_metric_long(spark: SparkSession, folder: str) -> DataFrame:
     return build_metric_long(_stats(spark, folder))
+
+
+def hockey_team_pillars(spark: SparkSession, folder: str) -> DataFrame:
+    return build_hockey_pillars(_stats(spark, folder))
