@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorecraft.functions.expressions import split_two_numbers, top_names
-from scorecraft.operators.models import fit_logistic, optimal_1d_tiers
+from scorecraft.operators.models import fit_logistic
 from scorecraft.operators.ranking import percentile_rank
 from scorecraft.operators.relational import latest_per_key
 from scorecraft.operators.stats import (
@@ -19,6 +19,7 @@ from scorecraft.operators.stats import (
     median_abs_deviation,
     student_t_two_sided_p,
 )
+from scorecraft.operators.tiers import optimal_1d_tiers
 from scorecraft.plans.playoffs import build_head_to_head
 from scorecraft.plans.prospects import build_feature_imputation
 
@@ -134,6 +135,29 @@ def test_optimal_tiers_equal_brute_force(spark, k):
             assert r["tier_mean"] == pytest.approx(expected[r["x"]][1], rel=1e-9, abs=1e-12)
 
 
+def _least_cost(values, k):
+    """Least squared deviations of k groups of sorted values, trying every cut."""
+    x = np.sort(values) - np.mean(values)
+    n, total, squares = np.arange(len(x) + 1), np.append(0, np.cumsum(x)), np.append(0, np.cumsum(x * x))
+    best = np.append(0.0, np.full(len(x), np.inf))
+    for _ in range(k):
+        best = np.array([np.inf] + [
+            np.min(best[:j] + squares[j] - squares[:j] - (total[j] - total[:j]) ** 2 / (j - n[:j])) for j in range(1, len(x) + 1)])
+    return best[-1]
+
+
+def test_tiers_of_many_values_stay_optimal(spark):
+    rng = np.random.default_rng(8)
+    values = np.concatenate([rng.exponential(1, 4000), np.full(1500, 0.25), rng.normal(6, 0.3, 500)])
+    df = spark.createDataFrame([(float(v),) for v in [*values, math.nan]], "x double").repartition(5)
+    rows = optimal_1d_tiers(df, "x", 4, most_values=300).collect()
+    assert [r["tier"] for r in rows if math.isnan(r["x"])] == [None]
+    rows = [r for r in rows if not math.isnan(r["x"])]
+    assert {r["tier"] for r in rows} == {"Tier 1", "Tier 2", "Tier 3", "Tier 4"}
+    assert sum((r["x"] - r["tier_mean"]) ** 2 for r in rows) == pytest.approx(_least_cost(values, 4), rel=1e-9)
+    assert optimal_1d_tiers(df.limit(0), "x").count() == 0
+
+
 def test_optimal_tiers_with_fewer_values_than_tiers(spark):
     df = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 7.0), (4, None)], "id int, x double")
     out = {r["id"]: (r["tier"], r["tier_mean"]) for r in optimal_1d_tiers(df, "x", 4).collect()}
