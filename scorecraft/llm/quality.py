@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.llm.tables import read_documents
+from scorecraft.operators.relational import enrich_lookup
 from scorecraft.session import work_dir
 
 _SPACES = "[\\x20\\x09-\\x0D]+"
@@ -118,6 +119,7 @@ def _whitened(moments: DataFrame, scale: float) -> DataFrame:
 
 def _moments(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pool").agg(
+        F.count(F.lit(1)).alias("n"),
         *(F.avg(name).alias(f"m{i}") for i, name in enumerate(_NAMES)),
         *(F.covar_pop(_NAMES[i], _NAMES[j]).alias(f"c{i}{j}") for i, j in _PAIRS),
     )
@@ -132,13 +134,13 @@ def _distance() -> Column:
     return reduce(lambda a, b: a + b, (part(i) * part(i) for i in range(len(_NAMES))))
 
 
-def robust_models(rows: DataFrame, subset: float = 0.75, tolerance: float = 1e-3) -> DataFrame:
-    """Minimum-covariance-determinant estimate of each pool's centre and spread.
+def robust_moments(rows: DataFrame, subset: float = 0.75, tolerance: float = 1e-3) -> DataFrame:
+    """Minimum-covariance-determinant estimate of each pool's centre and spread, with the number of rows it rests on.
 
     From a start at the medians and quartiles, each step fits the ``subset`` of
-    rows that lie closest under the last fit.  That never enlarges the
-    determinant; the steps end when no pool's log determinant falls by more than
-    ``tolerance``.  A last fit takes all rows within the 97.5 % ellipse.
+    rows that lie closest under the best fit so far.  A pool keeps the fit with the
+    smaller determinant; the steps end when no pool's log determinant falls by more
+    than ``tolerance``.  A last fit takes all rows within the 97.5 % ellipse.
     """
     p = len(_NAMES)
     quartiles = rows.groupBy("pool").agg(
@@ -151,30 +153,51 @@ def robust_models(rows: DataFrame, subset: float = 0.75, tolerance: float = 1e-3
     reach = _chi2_quantile(subset, p)
     scale = subset / _chi2_share(reach, p + 2)
     model = _whitened(start, 1.0).checkpoint()
-    while True:
-        near = rows.join(model, "pool").withColumn("d", _distance())
-        cuts = near.groupBy("pool").agg(F.percentile_approx("d", F.lit(subset)).alias("cut"))
-        closest = near.select("pool", "d", *_NAMES).join(cuts, "pool").where(F.col("d") <= F.col("cut"))
-        step = _whitened(_moments(closest), scale).checkpoint()
-        fallen = step.join(model.select("pool", F.col("log_det").alias("before")), "pool").agg(
-            F.max(F.col("before") - F.col("log_det"))
-        ).first()[0]
-        model = step
-        if fallen is None or fallen <= tolerance:
-            break
-    inside = rows.join(model, "pool").where(_distance() <= _chi2_quantile(0.975, p)).select("pool", *_NAMES)
-    return _whitened(_moments(inside), 1.0)
-
-
-def judge_quality(documents: DataFrame, min_rows: int = 200, confidence: float = 0.9999) -> DataFrame:
+    fallen = math.inf
+    while fallen > tolerance:
+        near = enrich_lookup(rows, model, ["pool"]).withColumn("d", _distance()).select("pool", "d", *_NAMES)
+        cuts = near.groupBy("pool").agg(F.percentile_approx("d", F.lit(subset)).alias("cut")).checkpoint()
+        step = _whitened(_moments(enrich_lookup(near, cuts, ["pool"]).where(F.col("d") <= F.col("cut"))), scale)
+        both = model.withColumn("before", F.col("log_det")).unionByName(step.withColumn("before", F.lit(None).cast("double")))
+        best = both.groupBy("pool").agg(F.min_by(F.struct(*model.columns[1:]), "log_det").alias("fit"), F.max("before").alias("before"))
+        best = best.select("pool", "fit.*", "before").checkpoint()
+        fallen = best.agg(F.max(F.col("before") - F.col("log_det"))).first()[0] or 0.0
+        model = best.drop("before")
+    inside = enrich_lookup(rows, model, ["pool"]).where(_distance() <= _chi2_quantile(0.975, p))
+    return _moments(inside.select("pool", *_NAMES))
+
+
+def _drawn_towards(own: DataFrame, wider: DataFrame, weight: float) -> DataFrame:
+    """Each pool's moments (n, m.., c..) blended with those of its ``wider`` pool, which count as ``weight`` rows.
+
+    The distance between both centres adds to the spread, as it does when rows are put together.
+    """
+    general = wider.select(F.col("pool").alias("wider"), *(F.col(c).alias(f"w_{c}") for c in wider.columns if c[0] in "mc"))
+    share = F.coalesce(F.col("n"), F.lit(0)) / (F.coalesce(F.col("n"), F.lit(0)) + weight)
+
+    def mixed(name: str) -> Column:
+        return share * F.coalesce(F.col(name), F.col(f"w_{name}")) + (1 - share) * F.col(f"w_{name}")
+
+    def gap(i: int) -> Column:
+        return F.coalesce(F.col(f"m{i}") - F.col(f"w_m{i}"), F.lit(0.0))
+
+    return own.join(general, "wider").select(
+        "pool", "n", *(mixed(f"m{i}").alias(f"m{i}") for i in range(len(_NAMES))),
+        *((mixed(f"c{i}{j}") + share * (1 - share) * gap(i) * gap(j)).alias(f"c{i}{j}") for i, j in _PAIRS),
+    )
+
+
+def judge_quality(documents: DataFrame, wider_weight: float = 200, confidence: float = 0.9999) -> DataFrame:
     """Each document's statistics, whether it fails the plain rules, its distance from its like, and the verdict.
 
     A text fails the plain rules with fewer than 50 words, or with over half of
     its words in repeated windows.  The others are compared with those of the same
     language and source: a text is rejected whose squared distance exceeds the
-    ``confidence`` quantile of a chi-squared law.  Groups under ``min_rows`` texts
-    are pooled by language, then all together; a null language or source is a
-    value of its own.
+    ``confidence`` quantile of a chi-squared law.  Every group's estimate is drawn
+    towards that of its language, and a language's towards that of all texts, which
+    count as ``wider_weight`` texts each: a small group is judged mostly by its
+    language, a large one by itself, without a size at which that changes.  A null
+    language or source is a value of its own.
 
     Returns one row for each row of ``documents``, without its text.  A null text
     has no words and so fails; an empty table gives no rows.
@@ -184,23 +207,25 @@ def judge_quality(documents: DataFrame, min_rows: int = 200, confidence: float =
         documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    group, language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
     counted = (  # a few numbers for each text, so that no later step reads the texts again
         counted.drop("text").withColumn("base_failed", failed)
         .withColumns({name: F.when(~F.col("base_failed"), value) for name, value in _features().items()})
+        .withColumns({"pool": group, "language": language})
         .checkpoint()
     )
-    sizes = counted.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    of_lang = sizes.groupBy("lang").agg(F.sum(F.when(F.col("n") < min_rows, F.col("n"))).alias("rest"))
-    pools = sizes.join(of_lang, "lang").select(
-        "lang", "source",
-        F.when(F.col("n") >= min_rows, F.to_json(F.array("lang", "source")))
-        .when(F.col("rest") >= min_rows, F.to_json(F.array("lang"))).otherwise("[]").alias("pool"),
-    )
-    pooled = counted.join(pools, ["lang", "source"], "left")
-    models = robust_models(pooled.where(~F.col("base_failed")).select("pool", *_NAMES))
+    judged = counted.where(~F.col("base_failed"))
+    pools = F.explode(F.array("pool", "language", F.lit("[]"))).alias("pool")
+    moments = robust_moments(judged.select(pools, *_NAMES)).checkpoint()
+    every = moments.where(F.col("pool") == "[]")
+    groups = judged.select("pool", F.col("language").alias("wider")).distinct()
+    languages = groups.select(F.col("wider").alias("pool"), F.lit("[]").alias("wider")).distinct()
+    of_language = _drawn_towards(languages.join(moments, "pool", "left"), every, wider_weight)
+    of_group = _drawn_towards(groups.join(moments, "pool", "left"), of_language, wider_weight)
+    models = _whitened(of_group, 1.0).checkpoint()
     outlier = F.col("distance") > _chi2_quantile(confidence, len(_NAMES))
     return (
-        pooled.join(models, "pool", "left")
+        enrich_lookup(counted, models, ["pool"])
         .withColumn("distance", _distance())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

@@ -153,7 +153,7 @@ def test_rare_shingle_buckets_hold_every_linked_pair(spark):
 def test_quality_statistics_and_outliers(spark):
     plain = [_prose(i, 120) for i in range(300)]
     junk = [" ".join(w + "###$$" for w in _prose(1000 + i, 120).split()) for i in range(5)]
-    rows = quality.judge_quality(_documents(spark, [*plain, *junk, None, "a b c a b c"]), min_rows=50).orderBy("doc_id").collect()
+    rows = quality.judge_quality(_documents(spark, [*plain, *junk, None, "a b c a b c"]), wider_weight=50).orderBy("doc_id").collect()
     assert all(r["kept"] for r in rows[:300]) and not any(r["kept"] for r in rows[300:])
     assert (rows[-1]["n_repeat_words"], rows[-1]["word_chars"], rows[-2]["n_words"]) == (6, 6, 0)
 
@@ -162,10 +162,19 @@ def test_texts_far_more_repetitive_than_their_group_are_rejected(spark):
     plain = [_prose(i, 120) for i in range(300)]
     phrase, line = _prose(3000, 105), _prose(3001, 10)
     texts = [*plain, f"{_prose(3002, 200)} {phrase} {_prose(3003, 190)} {phrase}", f"{_prose(3004, 60)}\n{line}\n{line}"]
-    rows = quality.judge_quality(_documents(spark, texts), min_rows=50).orderBy("doc_id").collect()
+    rows = quality.judge_quality(_documents(spark, texts), wider_weight=50).orderBy("doc_id").collect()
     assert [r["kept"] for r in rows] == [True] * 300 + [False, True] and not rows[300]["base_failed"]
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    plain = [(i, _prose(i, 120), "en", "large", None) for i in range(300)]
+    junk = " ".join(w + "###$$" for w in _prose(999, 120).split())
+    few = [(300, _prose(300, 120), "en", "small", None), (301, junk, "en", "small", None), (302, junk, "en", "alone", None),
+           (303, _prose(303, 120), None, None, None)]
+    rows = quality.judge_quality(spark.createDataFrame([*plain, *few], DOCUMENTS)).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * 301 + [False, False, True]
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"aa": "an the or in ing", "bb": "ña cio que rre os"}
     rows = [(i, _prose(i, 60, kinds[lang]), lang, "s", None) for i, lang in enumerate(["aa", "bb"] * 40)]
