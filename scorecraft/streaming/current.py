team_season_panel_stream: write merged plays fewer times

Symptom: the panel stream shuffled, sorted and wrote all plays twice to store them once, and read them back in between.
Evidence: with 1.9 million plays, each merge was dealt out by partition for the copy kept aside and again for the table; the first batch was also joined with a table that had no rows yet.
Fix: the first batch goes straight into the table, as a repeat of it brings back all that a failed write could lose. Later copies are written aside as they come and dealt out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1357 -> 1023 s, shuffle 8.51 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 27.01 -> 9.82 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6047 -> 5008 s, shuffle 51.65 -> 38.67 GB, spill 20.06 -> 10.43 GB, read 140.82 -> 52.75 GB, longest task 72 -> 90 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1432 -> 1135 s, shuffle 8.53 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 9.87 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -4,11 +4,12 @@ The table is partitioned by a hash of its key.  A batch is merged with the
 partitions its keys fall in, and those are replaced by Spark's dynamic partition
 overwrite; all others stay as they are.
 
-Structured Streaming may hand over the same batch again after a failure.  The
-merged partitions are therefore written aside first.  If the run dies while they
-replace the old ones, the repeated batch finds the finished copy and puts it in
-place again; if it dies before, nothing has changed yet, and after it merging the
-batch once more changes nothing.
+Structured Streaming may hand over the same batch again after a failure.  Rows
+merged with stored ones are therefore written aside first.  If the run dies while
+they replace the old partitions, the repeated batch finds the finished copy and puts
+it in place again; if it dies before, nothing has changed yet, and after it merging
+the batch once more changes nothing.  The first batch of a table needs no copy: all
+that a failed write could lose comes again with the batch.
 """
 
 from __future__ import annotations
@@ -51,9 +52,12 @@ class CurrentTable:
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
+    def has_rows(self) -> bool:
+        return bool(self._found(f"{self.path}/{PART}=*"))
+
     def _rows(self) -> DataFrame:
-        if not self._found(f"{self.path}/{PART}=*"):
-            return self.spark.createDataFrame([], self.stored_schema)
+        if not self.has_rows():  # the limit shows the optimizer that no rows can come, so it drops joins and unions with them
+            return self.spark.createDataFrame([], self.stored_schema).limit(0)
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -65,6 +69,8 @@ class CurrentTable:
 
     def _touched(self, batch: DataFrame) -> DataFrame:
         """The stored partitions that the batch's keys fall in."""
+        if not self.has_rows():
+            return self._rows()
         parts = [r[0] for r in self._with_part(batch).select(PART).distinct().collect()]
         return self._rows().filter(F.col(PART).isin(parts))
 
@@ -74,21 +80,28 @@ class CurrentTable:
             *self.schema.fieldNames()
         )
 
-    def prepare(self, batch: DataFrame, batch_id: int) -> str:
-        """Merge the batch with the partitions it touches and write them aside."""
+    def prepare(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, str | None]:
+        """The batch merged with the partitions it touches, and the folder it was written aside to, if it had to be."""
         names = self.schema.fieldNames()
         both = self._touched(batch).select(*names).unionByName(batch.select(*names))
         merged = self._with_part(latest_per_key(both, [self.key], self.order, names))
+        if not self.has_rows():
+            return merged, None
         aside = f"{self.pending}/{batch_id}/{uuid.uuid4().hex}"
-        merged.repartition(PART).sortWithinPartitions(PART, *self.cluster_by).write.partitionBy(PART).parquet(aside)
-        return aside
+        merged.write.parquet(aside)  # in any order, as its rows are dealt out to their partitions when they are put in place
+        return self._read_aside(aside), aside
+
+    def _read_aside(self, aside: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(aside)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to the batch; doing so again changes nothing."""
         finished = self._found(f"{self.pending}/{batch_id}/*/_SUCCESS")
-        aside = finished[0].removesuffix("/_SUCCESS") if finished else self.prepare(batch, batch_id)
-        merged = self.spark.read.schema(self.stored_schema).parquet(aside)
+        if finished:
+            merged, made = self._read_aside(finished[0].removesuffix("/_SUCCESS")), None
+        else:
+            merged, made = self.prepare(batch, batch_id)
         write_partitions_replacing(merged.repartition(PART).sortWithinPartitions(PART, *self.cluster_by), self.path, [PART])
-        if not finished:  # made in this run; the mark goes first, so half a copy never counts as finished
-            self._delete(f"{aside}/_SUCCESS")
-            self._delete(aside)
+        if made:  # in this run; the mark goes first, so half a copy never counts as finished
+            self._delete(f"{made}/_SUCCESS")
+            self._delete(made)

@@ -193,6 +193,30 @@ def test_a_batch_of_one_row_rewrites_one_partition(spark):
     assert table.read().count() == 200 and not glob.glob(f"{root}/pending/*/*")
 
 
+def test_the_first_batch_is_written_once_and_can_be_repeated(spark):
+    root = _tmp()
+    table = _current_table(spark, root)
+    rows = [(i, 2000, "new", 2) for i in range(50)] + [(i, 1999, None, 1) for i in range(20)]  # late, older versions
+    rows += [(3, 2000, "new", 2), (None, 2000, "no key", 1), (None, None, "no key, later", 2), (60, None, "", 0)]
+    batch = spark.createDataFrame(rows, table.schema)
+    want = {(i, 2000, "new", 2) for i in range(50)} | {(None, None, "no key, later", 2), (60, None, "", 0)}
+    table.merge(batch, 0)
+    assert not os.path.exists(f"{root}/pending")  # no copy aside
+    assert table.read().count() == len(want) and {tuple(r) for r in table.read().collect()} == want
+    for lost in glob.glob(f"{root}/current/key_part=*")[:3]:  # as if the run had died before these were in place
+        shutil.rmtree(lost)
+    table.merge(batch, 0)
+    assert table.read().count() == len(want) and {tuple(r) for r in table.read().collect()} == want
+
+
+def test_a_copy_aside_is_not_dealt_out_to_partitions(spark):
+    root = _tmp()
+    table = _current_table(spark, root)
+    table.merge(spark.createDataFrame([(i, 2000, "old", 1) for i in range(100)], table.schema), 0)
+    merged, aside = table.prepare(spark.createDataFrame([(i, 2001, "new", 2) for i in range(100)], table.schema), 1)
+    assert merged.count() == 100 and glob.glob(f"{aside}/*.parquet") and not glob.glob(f"{aside}/key_part=*")
+
+
 def test_a_repeated_batch_restores_partitions_lost_half_way(spark):
     root = _tmp()
     table = _current_table(spark, root)
