plays_stream_upsert: don't cache a batch that is read once

Symptom: the first batch of plays was held in memory as a whole before it was merged.
Evidence: with 1.9 million plays a stage of its own took 4 to 5 CPU s to fill that cache, and the merge then read it only once.
Fix: a batch is cached only if the table has rows already, as its keys are then looked up before it is merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 871 -> 457 s, shuffle 2.75 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.17 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2364 -> 1550 s, shuffle 17.24 -> 11.47 GB, spill 2.07 -> 1.61 GB, read 18.90 -> 7.25 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 610 -> 418 s, shuffle 2.73 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.15 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -73,7 +73,8 @@ def upsert_stream(
     table = CurrentTable(spark, target_root, f"{checkpoint}-pending", _subschema(stream.schema, cols), key, order)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if table.has_rows():  # then the batch is read twice: for the partitions it touches and for its rows
+            batch = batch.persist()
         try:
             table.merge(batch, batch_id)
         finally:

@@ -169,6 +169,24 @@ def test_play_upsert_survives_restart(spark):
     assert _rows(table.read()) == _rows(want.select(*cols))
 
 
+def test_only_batches_read_twice_are_cached(spark, monkeypatch):
+    cached, merge = [], CurrentTable.merge
+
+    def noted(table, batch, batch_id):
+        cached.append(batch.storageLevel.useMemory)
+        merge(table, batch, batch_id)
+
+    monkeypatch.setattr(CurrentTable, "merge", noted)
+    plays = read_table(spark, data_dir("sf0.001"), "plays").limit(500).cache()
+    landing, root, cols = _tmp(), _tmp(), ["play_id", "season", "epa", "loaded_at"]
+    for rows in (plays, plays.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        table = upsert_stream(spark, read_log_stream(spark, landing, "plays"), "play_id", "loaded_at", cols,
+                              f"{root}/current", f"{root}/ck")
+        assert _rows(table.read()) == _rows(football.build_current_plays(rows, cols))
+    assert cached == [False, True]
+
+
 def _current_table(spark, root):
     schema = T.StructType.fromDDL("id long, season int, v string, t int")
     return CurrentTable(spark, f"{root}/current", f"{root}/pending", schema, "id", "t", parts=8)
